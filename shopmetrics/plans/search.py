@@ -124,10 +124,10 @@ WITH latest AS (
   UNION ALL SELECT * FROM latest
 )"""
 
-MOVIE_UPSERT_SQL = _UPSERTED + "\nSELECT id, name, doubanScore, CAST(actorList AS VARCHAR) FROM snapshot"
+MOVIE_UPSERT_SQL = _UPSERTED + "\nSELECT id, name, doubanScore, CAST(to_json(actorList) AS VARCHAR) AS actorList FROM snapshot"
 
 MOVIE_SEARCH_AFTER_UPSERT_SQL = _UPSERTED + MOVIE_SEARCH_SQL.replace("FROM movie_docs", "FROM snapshot")
 
 GET_DOCUMENTS_SQL = """
-SELECT id, name, doubanScore, CAST(actorList AS VARCHAR) FROM movie_docs
+SELECT id, name, doubanScore, CAST(to_json(actorList) AS VARCHAR) AS actorList FROM movie_docs
 WHERE id IN (SELECT id FROM movie_doc_changes)"""

@@ -44,6 +44,10 @@ def odd() -> str:
 
 
 def _norm(v):
+    import datetime as _dt
+
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
