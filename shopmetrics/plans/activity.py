@@ -193,3 +193,4 @@ EVENT_VS_INGEST_DAY_SQL = LAUNCHES_SQL + """, kept AS (
 )
 SELECT dt, strftime(CAST(arrived AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS ingest_dt, count(*) AS facts
 FROM kept GROUP BY 1, 2"""
+FACT_KEYS_SQL = LAUNCHES_SQL + "\nSELECT dt, mid FROM facts"
