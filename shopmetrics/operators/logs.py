@@ -116,6 +116,17 @@ def log_rejects(records: DataFrame) -> DataFrame:
     return parsed.select(*RECORD_KEY, "reason", "value").distinct()
 
 
+def with_launch_times(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add dt, hr and mi of ``ts`` in zone ``tz`` to parsed records."""
+    local = TM.local_millis(F.col("ts"), tz)
+    return parsed.select(
+        "*",
+        TM.day_string(local).alias("dt"),
+        TM.hour_string(local).alias("hr"),
+        TM.minute_string(local).alias("mi"),
+    )
+
+
 def launches(records: DataFrame, tz: str = "UTC", keep_arrival: bool = False) -> DataFrame:
     """Valid launches with device, user, area, channel, version and time parts.
 
@@ -124,19 +135,8 @@ def launches(records: DataFrame, tz: str = "UTC", keep_arrival: bool = False) ->
     counts distinct devices.
     """
     parsed = parse_records(records).where((F.col("route") == "start") & F.col("reason").isNull())
-    local = TM.local_millis(F.col("ts"), tz)
-    return parsed.select(
-        *RECORD_KEY,
-        *(["timestamp"] if keep_arrival else []),
-        "mid",
-        "uid",
-        "ar",
-        "ch",
-        "vc",
-        TM.day_string(local).alias("dt"),
-        TM.hour_string(local).alias("hr"),
-        TM.minute_string(local).alias("mi"),
-        "ts",
+    return with_launch_times(parsed, tz).select(
+        *RECORD_KEY, *(["timestamp"] if keep_arrival else []), *LAUNCH_COLUMNS
     )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics.operators import activity as A
 from shopmetrics.operators import logs as L
 from shopmetrics.plans.logs import LAUNCHES_SQL
-from shopmetrics.sources.tables import read_table
+from shopmetrics.sources.tables import read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
 
 
 def launches(spark: SparkSession, data_dir: str, tz: str = "UTC", keep_arrival: bool = False) -> DataFrame:
-    return L.launches(read_table(spark, data_dir, "log_records"), tz, keep_arrival=keep_arrival)
+    return L.launches(read_log_records(spark, data_dir), tz, keep_arrival=keep_arrival)
 
 
 def first_launch(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:

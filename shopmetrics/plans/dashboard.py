@@ -10,14 +10,14 @@ from shopmetrics.operators import activity as A
 from shopmetrics.operators import logs as L
 from shopmetrics.plans.jobs import fact_table
 from shopmetrics.plans.logs import LAUNCHES_SQL
-from shopmetrics.sources.tables import read_fact_table, read_table
+from shopmetrics.sources.tables import read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Two metric rows for a day: daily active devices, then new users."""
-    launches = L.launches(read_table(spark, data_dir, "log_records"))
+    launches = L.launches(read_log_records(spark, data_dir))
     history = read_table(spark, data_dir, "dau_history")
     dau = A.dau_total(launches, d).select(
         F.lit("dau").alias("id"), F.lit("Daily active devices").alias("name"), "value"
@@ -41,7 +41,7 @@ def dashboard_tiles(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) ->
     """Launches, daily active devices and new users for a day, against the day before."""
     d = TM.check_date(d)
     y = TM.day_before(d)
-    launches = L.launches(read_table(spark, data_dir, "log_records"))
+    launches = L.launches(read_log_records(spark, data_dir))
     history = read_table(spark, data_dir, "dau_history")
     two_days = launches.where(F.col("dt").isin(d, y))
     per_record = two_days.select("topic", "partition", "offset", "dt").distinct()

@@ -18,13 +18,13 @@ from shopmetrics.operators import logs as L
 from shopmetrics.operators import offsets as OF
 from shopmetrics.plans.logs import LAUNCHES_SQL, RECORDS_SQL
 from shopmetrics.session import new_run_dir, shared_dir
-from shopmetrics.sources.tables import FACT_COLUMNS, SCHEMAS, read_fact_table, read_table
+from shopmetrics.sources.tables import FACT_COLUMNS, SCHEMAS, read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_records")
+    return read_log_records(spark, data_dir)
 
 
 # ---------------------------------------------------------------- collector
@@ -95,14 +95,28 @@ def write_topics(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def build_fact_table(spark: SparkSession, data_dir: str, out: str, tz: str = "UTC") -> int:
-    """Write first launches of all logs partitioned by day, plus the launch quarantine."""
-    records = _records(spark, data_dir)
-    parsed = L.parse_records(records, keep_value=True)
-    rejected = parsed.where((F.col("route") == "start") & F.col("reason").isNotNull())
+    """Write first launches of all logs partitioned by day, plus the launch quarantine.
+
+    Records are parsed once: launches and rejected launches (with their
+    text) are checkpointed together, and both writes read that checkpoint.
+    Returns the number of facts written.
+    """
+    shared_dir(spark)
+    parsed = L.with_launch_times(L.parse_records(_records(spark, data_dir), keep_value=True), tz)
+    starts = parsed.where(F.col("route") == "start").select(
+        "topic",
+        "partition",
+        "offset",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        *L.LAUNCH_COLUMNS,
+    ).checkpoint(eager=True)
+    rejected = starts.where(F.col("reason").isNotNull())
     rejected.select("topic", "partition", "offset", "reason", "value").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
-    return FT.write_facts(A.first_launch(L.launches(records, tz)), f"{out}/facts")
+    launches = starts.where(F.col("reason").isNull())
+    return FT.write_facts(A.first_launch(launches), f"{out}/facts")
 
 
 _FACT_TABLES: dict[tuple[str, str, str], str] = {}

@@ -119,6 +119,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task;
+    spreading it first lets CPU-heavy steps such as JSON parsing use every
+    core.  Large inputs already have many splits and pass through untouched,
+    so this never adds a shuffle where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log topic table, spread across cores when it arrives in few splits."""
+    return spread(read_table(spark, data_dir, "log_records"))
+
+
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a day-partitioned fact table; ``dt`` stays text, not a discovered date."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
