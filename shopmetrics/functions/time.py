@@ -57,7 +57,12 @@ def utc_day_of_timestamp(ts: Column) -> Column:
 
 def previous_day(day: Column) -> Column:
     """Calendar day before a ``yyyy-MM-dd`` string; an invalid date raises an error."""
-    return F.date_sub(F.to_date(day, "yyyy-MM-dd"), 1).cast("string")
+    parsed = F.try_to_date(day, "yyyy-MM-dd")
+    checked = F.when(
+        day.isNotNull() & (parsed.isNull() | (parsed.cast("string") != day)),
+        F.raise_error(F.concat(F.lit("invalid date: "), day)).cast("date"),
+    ).otherwise(parsed)
+    return F.date_sub(checked, 1).cast("string")
 
 
 def check_date(d: str) -> str:
