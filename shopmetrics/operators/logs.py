@@ -27,52 +27,54 @@ LAUNCH_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
 MAX_CLOCK_SKEW_MS = 3_600_000
 
 
+def _once(*fields: Column) -> Column:
+    """Materialise expressions as generator output.
+
+    Filters on a generator's output cannot be pushed below it, so an
+    expensive expression computed this way (a JSON parse) runs exactly once
+    per row, even when later steps filter on its fields.
+    """
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per input row with route, reject reason and typed log fields.
 
     Columns: topic, partition, offset, timestamp, [value,] route, reason,
     the eight ``common`` members, has_start, page_id, during_time, ts.
     """
-    env = J.envelope(F.col("value"))
-    base = records.select(
-        *RECORD_KEY,
-        "timestamp",
-        *(["value"] if keep_value else []),
-        env.alias("_env"),
+    carried = [*RECORD_KEY, "timestamp", *(["value"] if keep_value else [])]
+    enveloped = records.select(*carried, _once(J.envelope(F.col("value")).alias("_env")))
+    env = F.col("_env")
+    members = enveloped.select(
+        *carried,
+        _once(
+            J.is_object(env).alias("_obj"),
+            J.has_start(env).alias("_start"),
+            J.member_object(env["common"], J.COMMON_SCHEMA).alias("_common"),
+            env["page"].alias("_page_text"),
+            J.integer_or_null(env["ts"]).alias("ts"),
+        ),
     )
-    common = J.member_object(F.col("_env.common"), J.COMMON_SCHEMA)
-    page = J.member_object(F.col("_env.page"), J.PAGE_SCHEMA)
-    obj = J.is_object(F.col("_env"))
-    start = J.has_start(F.col("_env"))
-    parsed = base.select(
-        *RECORD_KEY,
-        "timestamp",
-        *(["value"] if keep_value else []),
-        obj.alias("_obj"),
-        F.when(obj, start).alias("has_start"),
-        common.alias("_common"),
-        page.alias("_page"),
-        J.integer_or_null(F.col("_env.ts")).alias("ts"),
-    )
-    route = F.when(~F.col("_obj"), "reject").when(F.col("has_start"), "start").otherwise("event")
+    obj, start = F.col("_obj"), F.col("_start")
+    page = J.member_object(F.col("_page_text"), J.PAGE_SCHEMA)
+    route = F.when(~obj, "reject").when(start, "start").otherwise("event")
     mid = F.col("_common.mid")
     reason = (
-        F.when(~F.col("_obj"), "bad_json")
-        .when(~F.col("has_start"), None)
+        F.when(~obj, "bad_json")
+        .when(~start, None)
         .when(mid.isNull() | (mid == ""), "no_mid")
         .when(F.col("ts").isNull(), "no_ts")
         .when(F.col("ts") > F.unix_millis("timestamp") + MAX_CLOCK_SKEW_MS, "future_ts")
     )
-    return parsed.select(
-        *RECORD_KEY,
-        "timestamp",
-        *(["value"] if keep_value else []),
+    return members.select(
+        *carried,
         route.alias("route"),
         reason.alias("reason"),
         *[F.col("_common")[c].alias(c) for c in J.COMMON_FIELDS],
-        F.col("has_start"),
-        F.col("_page.page_id").alias("page_id"),
-        J.integer_or_null(F.col("_page.during_time")).alias("during_time"),
+        F.when(obj, start).alias("has_start"),
+        page["page_id"].alias("page_id"),
+        J.integer_or_null(page["during_time"]).alias("during_time"),
         F.col("ts"),
     )
 
