@@ -267,13 +267,13 @@ def event_vs_ingest_day(launches_with_arrival: DataFrame) -> DataFrame:
     """Facts per (event day, arrival day of the kept launch).
 
     The kept launch has the device-day's least ``ts``; among launches with
-    that ``ts`` the earliest arrival counts.  ``min`` over the (ts, arrival)
-    pair finds both in one aggregate.
+    that ``ts`` the earliest arrival counts.  Two hash aggregates find it:
+    the earliest arrival per (dt, mid, ts), then ``min_by`` over ``ts``,
+    which is exact because each ``ts`` is unique after the first step.
     """
-    kept = launches_with_arrival.groupBy("dt", "mid").agg(
-        F.min(F.struct("ts", "timestamp")).alias("_k")
-    )
-    return kept.groupBy("dt", TM.utc_day_of_timestamp(F.col("_k.timestamp")).alias("ingest_dt")).agg(
+    per_ts = launches_with_arrival.groupBy("dt", "mid", "ts").agg(F.min("timestamp").alias("_arrived"))
+    kept = per_ts.groupBy("dt", "mid").agg(F.min_by("_arrived", "ts").alias("_arrived"))
+    return kept.groupBy("dt", TM.utc_day_of_timestamp(F.col("_arrived")).alias("ingest_dt")).agg(
         F.count(F.lit(1)).alias("facts")
     )
 

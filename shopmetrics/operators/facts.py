@@ -55,14 +55,28 @@ def unseen_facts(facts: DataFrame, table: DataFrame) -> DataFrame:
     return facts.join(table.select("dt", "mid"), ["dt", "mid"], "left_anti").select(*FACT_COLUMNS)
 
 
+def days_of(facts: DataFrame) -> list[str]:
+    """Distinct days of a set of facts.
+
+    The list is bounded by the calendar days one run covers, not by the
+    number of rows, and is used to prune the stored table's partitions.
+    """
+    return sorted(r["dt"] for r in facts.select("dt").distinct().collect())
+
+
 def append_unseen(facts: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Append facts for device-days the table lacks; returns (appended rows, count).
 
-    The new rows are checkpointed before the write, so the anti-join is not
-    re-evaluated against a table that already contains them.
+    The facts are checkpointed first; the stored table is then read only for
+    the days they cover (an anti-join gets no run-time partition pruning, so
+    the day list is applied as a partition filter).  The new rows are
+    checkpointed before the write, so the anti-join is never re-evaluated
+    against a table that already contains them.
     """
     spark = facts.sparkSession
-    new = unseen_facts(facts, read_fact_table(spark, path)).checkpoint(eager=True)
+    facts = facts.checkpoint(eager=True)
+    stored = read_fact_table(spark, path).where(F.col("dt").isin(days_of(facts)))
+    new = unseen_facts(facts, stored).checkpoint(eager=True)
     written = write_facts(new, path, mode="append")
     return new, written
 
