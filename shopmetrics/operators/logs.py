@@ -152,15 +152,6 @@ def with_time_parts(records: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
     return launches(records, tz).select(*RECORD_KEY, "ts", "dt", "hr", "mi").distinct()
 
 
-def archived_counts(routed: DataFrame) -> DataFrame:
-    """Records per arrival day among those kept in the archive (starts and events)."""
-    return (
-        routed.where(F.col("route") != "reject")
-        .groupBy("ingest_dt")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-
-
 TOPIC_OF_ROUTE = {"start": "mall-start", "event": "mall-event"}
 
 
@@ -204,3 +195,33 @@ def quality_report(routed: DataFrame) -> DataFrame:
     return long.where(F.col("rejects") > 0).select(
         "ingest_dt", "reason", "rejects", (F.col("rejects") / F.col("_day_records")).alias("share")
     )
+
+
+# Layout of routed records at rest: one folder per destination, the two
+# topic folders and the quarantine.
+QUARANTINE = "quarantine"
+ROUTED_SCHEMA = (
+    "key string, value string, reason string, ingest_dt string, topic string, partition int, offset bigint, dest string"
+)
+
+
+def with_destination(routed: DataFrame) -> DataFrame:
+    """Routed records in the at-rest layout: unkeyed text, reason, arrival day, source position, destination."""
+    dest = F.coalesce(topic_of_route(F.col("route")), F.lit(QUARANTINE))
+    return routed.select(
+        F.lit(None).cast("string").alias("key"),
+        "value",
+        "reason",
+        "ingest_dt",
+        "topic",
+        "partition",
+        "offset",
+        dest.alias("dest"),
+    )
+
+
+def route_of_destination(dest: Column) -> Column:
+    """The route a destination folder holds."""
+    return F.when(dest == TOPIC_OF_ROUTE["start"], "start").when(dest == TOPIC_OF_ROUTE["event"], "event").otherwise(
+        "reject"
+    )

@@ -29,65 +29,52 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collector
 
+def write_routed(records: DataFrame, out: str) -> None:
+    """Each distinct record written once, into the folder of its destination.
 
-def route_and_stage(records: DataFrame) -> DataFrame:
-    """Distinct records with route, reason, arrival day and text, checkpointed.
-
-    The checkpoint cuts the lineage so the topic, archive and quarantine
-    writes read the routed records once from reliable storage.
+    ``dest=mall-start`` and ``dest=mall-event`` are the topic folders
+    (texts unchanged, unkeyed) and ``dest=quarantine`` holds rejects with
+    their reason.  One parse and one write; the written table then serves
+    every later step of the job, which cuts the lineage without another copy.
     """
-    shared_dir(records.sparkSession)
-    return L.routed_records(records, keep_value=True).checkpoint(eager=True)
-
-
-def write_topic_folders(routed: DataFrame, out: str) -> None:
-    """Launch and event texts, unchanged and unkeyed, in one folder per topic."""
-    published = routed.where(F.col("route") != "reject").select(
-        F.lit(None).cast("string").alias("key"),
-        "value",
-        L.topic_of_route(F.col("route")).alias("topic"),
-        F.col("topic").alias("source_topic"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-    )
-    published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(out)
+    routed = L.with_destination(L.routed_records(records, keep_value=True))
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dest").parquet(out)
+
+
+def read_routed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(L.ROUTED_SCHEMA).parquet(out)
 
 
 def write_archive(routed: DataFrame, out: str) -> None:
     """Every parsed log text verbatim, as text files partitioned by arrival day."""
-    kept = routed.where(F.col("route") != "reject").select("value", "ingest_dt")
+    kept = routed.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt")
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_dt").text(out)
 
 
-def write_quarantine(routed: DataFrame, out: str) -> None:
-    """Rejected records with their reason and original text."""
-    rejects = routed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value", "ingest_dt")
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_dt").parquet(out)
-
-
 def collect_app_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Collector: route every record, publish to topic folders, archive, quarantine."""
+    """Collector: route every record to its topic folder or the quarantine, and archive by arrival day."""
     out = out or new_run_dir(spark, "collector")
-    routed = route_and_stage(_records(spark, data_dir))
-    write_topic_folders(routed, f"{out}/topics")
+    write_routed(_records(spark, data_dir), f"{out}/routed")
+    routed = read_routed(spark, f"{out}/routed")
     write_archive(routed, f"{out}/archive")
-    write_quarantine(routed, f"{out}/quarantine")
-    return routed.select("topic", "partition", "offset", "route", "ingest_dt")
+    return routed.select("topic", "partition", "offset", L.route_of_destination(F.col("dest")).alias("route"), "ingest_dt")
 
 
 def archive_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive parsed logs by arrival day and report records per day."""
     out = out or new_run_dir(spark, "archive")
-    routed = route_and_stage(_records(spark, data_dir))
-    write_archive(routed, out)
-    return L.archived_counts(routed)
+    write_routed(_records(spark, data_dir), f"{out}/routed")
+    routed = read_routed(spark, f"{out}/routed")
+    write_archive(routed, f"{out}/archive")
+    kept = routed.where(F.col("dest") != L.QUARANTINE)
+    return kept.groupBy("ingest_dt").agg(F.count(F.lit(1)).alias("records"))
 
 
 def write_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish launches and events to their topics and report records per topic."""
+    """Publish launches and events to their topic folders and report records per topic."""
     out = out or new_run_dir(spark, "topics")
-    routed = route_and_stage(_records(spark, data_dir))
-    write_topic_folders(routed, out)
+    write_routed(_records(spark, data_dir), out)
+    routed = read_routed(spark, out).select(L.route_of_destination(F.col("dest")).alias("route"))
     return L.topic_counts(routed)
 
 

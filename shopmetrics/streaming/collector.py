@@ -3,8 +3,10 @@ arrival-day archive or the quarantine, continuously and restartably.
 
 Identical re-deliveries of a record are dropped by a dedup on the record key
 bounded by arrival time.  Each micro-batch is written by ``foreachBatch``
-into folders named after the batch id with overwrite mode, so a batch
-re-run after a failure replaces its own output instead of adding to it.
+with the batch layout (``routed`` by destination: the two topic folders and
+the quarantine; ``archive`` texts by arrival day), into folders named after
+the batch id with overwrite mode, so a batch re-run after a failure
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -37,35 +39,18 @@ def routed_stream(records: DataFrame) -> DataFrame:
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            part = f"batch={batch_id}"
-            published = batch.where(F.col("route") != "reject")
-            published.select(
-                F.lit(None).cast("string").alias("key"),
-                "value",
-                L.topic_of_route(F.col("route")).alias("topic"),
-                F.col("topic").alias("source_topic"),
-                F.col("partition").alias("source_partition"),
-                F.col("offset").alias("source_offset"),
-            ).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/topics/{part}")
-            published.select("value", "ingest_dt").write.mode("overwrite").partitionBy("ingest_dt").text(
-                f"{out}/archive/{part}"
-            )
-            batch.where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "reason", "value", "ingest_dt"
-            ).write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
-            batch.select("topic", "partition", "offset", "route", "ingest_dt").write.mode("overwrite").parquet(
-                f"{out}/routes/{part}"
-            )
-        finally:
-            batch.unpersist()
+        part = f"batch={batch_id}"
+        L.with_destination(batch).write.mode("overwrite").partitionBy("dest").parquet(f"{out}/routed/{part}")
+        written = batch.sparkSession.read.schema(L.ROUTED_SCHEMA).parquet(f"{out}/routed/{part}")
+        written.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt").write.mode("overwrite").partitionBy(
+            "ingest_dt"
+        ).text(f"{out}/archive/{part}")
 
     return write
 
 
 def start_collector(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the collector; outputs land under ``out`` (topics, archive, quarantine, routes)."""
+    """Start the collector; outputs land under ``out/routed`` and ``out/archive``."""
     return (
         routed_stream(records)
         .writeStream.foreachBatch(_write_batch(out))
@@ -75,4 +60,9 @@ def start_collector(records: DataFrame, out: str, checkpoint: str, trigger: dict
     )
 
 
-ROUTES_SCHEMA = "topic string, partition int, offset bigint, route string, ingest_dt string, batch bigint"
+
+
+def read_routes(spark, out: str) -> DataFrame:
+    """Route and arrival day of every record the collector has written."""
+    routed = spark.read.schema(L.ROUTED_SCHEMA + ", batch bigint").parquet(f"{out}/routed")
+    return routed.select("topic", "partition", "offset", L.route_of_destination(F.col("dest")).alias("route"), "ingest_dt")

@@ -115,11 +115,12 @@ def test_collector_routes_each_record_once(spark):
     for _ in range(2):
         q = SC.start_collector(log_file_stream(spark, feed.landing), out, ck, {"availableNow": True})
         q.awaitTermination()
-    routes = spark.read.schema(SC.ROUTES_SCHEMA).parquet(f"{out}/routes").drop("batch")
+    routes = SC.read_routes(spark, out)
     batch = L.routed_records(recs).select("topic", "partition", "offset", "route", "ingest_dt")
     assert sorted(routes.collect()) == sorted(batch.collect())
-    topics = spark.read.parquet(f"{out}/topics")
-    assert topics.where("topic = 'mall-start'").count() == 9 and topics.where("topic = 'mall-event'").count() == 2
+    routed = spark.read.parquet(f"{out}/routed")
+    assert routed.where("dest = 'mall-start'").count() == 9 and routed.where("dest = 'mall-event'").count() == 2
+    assert spark.read.text(f"{out}/archive").count() == 11
 
 
 def test_live_counters_match_batch(spark):
