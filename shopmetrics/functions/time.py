@@ -33,6 +33,17 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
 
 
+def arrived_more_than(arrival: Column, ts_ms: Column, hours: int) -> Column:
+    """True when TIMESTAMP ``arrival`` is more than ``hours`` after epoch-ms ``ts_ms``.
+
+    Compared exactly at microsecond precision without multiplying ``ts_ms``
+    (which could overflow): ``arrival_us - 1000 * ts > h`` holds exactly when
+    ``ts < ceil((arrival_us - h) / 1000)``.
+    """
+    bound = F.unix_micros(arrival) - F.lit(hours * 3_600_000_000)
+    return ts_ms < -_floor_div(-bound, 1000)
+
+
 def day_string(local_ms: Column) -> Column:
     """``yyyy-MM-dd`` of a local epoch-millisecond value."""
     return F.date_from_unix_date(_floor_div(local_ms, MS_PER_DAY).cast("int")).cast("string")

@@ -229,12 +229,12 @@ def dau_by_province(facts: DataFrame, provinces: DataFrame) -> DataFrame:
     ).agg(F.sum("n").alias("value"))
 
 
-LATE_AFTER_MS = 25 * 3_600_000
+LATE_AFTER_HOURS = 25
 
 
 def late_launch_report(launches_with_arrival: DataFrame) -> DataFrame:
     """Per event day: launches arriving over 25 hours after they happened, and devices seen only late."""
-    late = F.unix_millis("timestamp") - F.col("ts") > LATE_AFTER_MS
+    late = TM.arrived_more_than(F.col("timestamp"), F.col("ts"), LATE_AFTER_HOURS)
     per_record = launches_with_arrival.select(
         "topic", "partition", "offset", "dt", "mid", late.alias("late")
     ).distinct()

@@ -180,7 +180,7 @@ SELECT f.dt, p.province_id, coalesce(p.name, 'unknown') AS name, count(*) AS val
 FROM facts f LEFT JOIN provinces p ON p.area_code = f.ar GROUP BY 1, 2, 3"""
 
 LATE_LAUNCH_REPORT_SQL = LAUNCHES_SQL + """, marked AS (
-  SELECT dt, mid, epoch_us("timestamp") // 1000 - ts > 90000000 AS late FROM launches
+  SELECT dt, mid, CAST(epoch_us("timestamp") AS HUGEINT) - CAST(ts AS HUGEINT) * 1000 > 90000000000 AS late FROM launches
 ), per_device AS (
   SELECT dt, mid, count(*) FILTER (WHERE late) AS late_n, bool_and(late) AS only_late FROM marked GROUP BY dt, mid
 )

@@ -17,7 +17,7 @@ from shopmetrics.operators import facts as FT
 from shopmetrics.operators import logs as L
 from shopmetrics.operators import offsets as OF
 from shopmetrics.plans.logs import LAUNCHES_SQL, RECORDS_SQL
-from shopmetrics.session import new_run_dir, shared_dir
+from shopmetrics.session import new_run_dir, run_scope, shared_dir
 from shopmetrics.sources.tables import FACT_COLUMNS, SCHEMAS, read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
@@ -111,7 +111,7 @@ _FACT_TABLES: dict[tuple[str, str, str], str] = {}
 
 def fact_table(spark: SparkSession, data_dir: str, tz: str = "UTC") -> str:
     """Path of the fact table built from ``data_dir`` in this application, building it once."""
-    key = (spark.sparkContext.applicationId, data_dir, tz)
+    key = (run_scope(spark), data_dir, tz)
     if key not in _FACT_TABLES:
         out = new_run_dir(spark, "dau")
         build_fact_table(spark, data_dir, out, tz)

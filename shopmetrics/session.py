@@ -56,7 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
     found = _configured_dir(spark)
     if found:
         return found.rstrip("/")
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="shopmetrics-")
@@ -67,3 +70,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shopmetrics/{job}/{uuid.uuid4().hex}"
+
+
+def run_scope(spark: SparkSession) -> str:
+    """An id for the running application, for caching work within one run."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return str(id(spark))

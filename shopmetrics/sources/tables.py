@@ -127,8 +127,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     core.  Large inputs already have many splits and pass through untouched,
     so this never adds a shuffle where the data is big.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without direct access to the context keep the scan as it is
+    return df.repartition(target) if splits < target else df
 
 
 def read_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

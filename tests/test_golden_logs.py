@@ -3,6 +3,8 @@ counts, new users, time zones."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +163,18 @@ def test_facts_to_json_round_trips(spark):
         doc = docs[(r.dt, r.mid)]
         assert {k: v for k, v in r.asDict().items() if v is not None} == doc
     assert "uid" not in docs[("2021-04-07", "m5")]
+
+
+def test_late_boundary_is_exact_to_the_microsecond(spark):
+    from shopmetrics.sources.tables import SCHEMAS
+
+    # Made-up launches arriving exactly 25 h, and 25 h plus half a millisecond, after their event time.
+    event = LF.ms(7, 10, 0)
+    base = dt.datetime.fromtimestamp(event / 1000, tz=dt.timezone.utc) + dt.timedelta(hours=25)
+    rows = [
+        ("t", 0, 0, None, LF._log("a", "u", event), base),
+        ("t", 0, 1, None, LF._log("b", "u", event), base + dt.timedelta(microseconds=500)),
+    ]
+    recs = spark.createDataFrame(rows, SCHEMAS["log_records"])
+    got = A.late_launch_report(L.launches(recs, keep_arrival=True)).collect()
+    assert [(r.late_launches, r.late_only_devices) for r in got] == [(1, 1)]
