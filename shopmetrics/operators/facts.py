@@ -30,9 +30,13 @@ def write_facts(facts: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write facts partitioned by ``dt``; returns the number of rows written.
 
     With ``mode="overwrite"`` only the days present in ``facts`` are replaced.
+    The rows are rebalanced by day first, so each day is written by a few
+    tasks as files of a sensible size (adaptive execution splits a heavy day
+    across tasks and merges light ones) instead of one small file per task
+    and day.
     """
     obs = Observation("fact_write")
-    observed = facts.select(*FACT_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = facts.select(*FACT_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", "dt")
     (
         observed.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -37,7 +37,7 @@ def write_routed(records: DataFrame, out: str) -> None:
     their reason.  One parse and one write; the written table then serves
     every later step of the job, which cuts the lineage without another copy.
     """
-    routed = L.with_destination(L.routed_records(records, keep_value=True))
+    routed = L.with_destination(L.routed_records(records, keep_value=True)).hint("rebalance", "dest")
     routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dest").parquet(out)
 
 
@@ -47,7 +47,7 @@ def read_routed(spark: SparkSession, out: str) -> DataFrame:
 
 def write_archive(routed: DataFrame, out: str) -> None:
     """Every parsed log text verbatim, as text files partitioned by arrival day."""
-    kept = routed.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt")
+    kept = routed.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt").hint("rebalance", "ingest_dt")
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_dt").text(out)
 
 
@@ -144,7 +144,7 @@ def scan_day(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFr
 def seed_sink(spark: SparkSession, data_dir: str, out: str) -> str:
     """Copy the stored facts (``dau_history``) into a day-partitioned sink at ``out``."""
     history = read_table(spark, data_dir, "dau_history")
-    history.select(*FACT_COLUMNS).write.mode("errorifexists").partitionBy("dt").parquet(out)
+    history.select(*FACT_COLUMNS).hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(out)
     return out
 
 

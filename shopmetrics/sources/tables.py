@@ -119,25 +119,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the session has cores.
+def spread(df: DataFrame, min_partitions: int | None = None, by: list[str] | None = None) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than the session has cores.
 
     A small table stored as one Parquet row group is read by a single task;
     spreading it first lets CPU-heavy steps such as JSON parsing use every
     core.  Large inputs already have many splits and pass through untouched,
-    so this never adds a shuffle where the data is big.
+    so this never adds a shuffle where the data is big.  Hashing on ``by``
+    (rather than round-robin) is deterministic without a sort and keeps
+    equal keys together for a later deduplication.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df  # sessions without direct access to the context keep the scan as it is
-    return df.repartition(target) if splits < target else df
+    if splits >= target:
+        return df
+    return df.repartition(target, *by) if by else df.repartition(target)
 
 
 def read_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log topic table, spread across cores when it arrives in few splits."""
-    return spread(read_table(spark, data_dir, "log_records"))
+    return spread(read_table(spark, data_dir, "log_records"), by=["topic", "partition", "offset"])
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:

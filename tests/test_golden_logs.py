@@ -178,3 +178,11 @@ def test_late_boundary_is_exact_to_the_microsecond(spark):
     recs = spark.createDataFrame(rows, SCHEMAS["log_records"])
     got = A.late_launch_report(L.launches(recs, keep_arrival=True)).collect()
     assert [(r.late_launches, r.late_only_devices) for r in got] == [(1, 1)]
+
+
+def test_approximate_counts_stay_within_bound_for_large_groups(spark):
+    # Made-up launches: 300,000 distinct devices on one day, each launching twice.
+    ids = spark.range(300_000).select(F.concat(F.lit("mid_"), F.col("id").cast("string")).alias("mid"))
+    launches = ids.unionByName(ids).withColumn("dt", F.lit("2021-04-07"))
+    est = A.approx_distinct_devices(launches, ["dt"]).collect()[0].value
+    assert abs(est - 300_000) <= 0.01 * 300_000
