@@ -1,10 +1,11 @@
 """Sales breakdowns over order lines joined with orders, buyers and products.
 
-``sale_detail`` is the wide base row.  Its joins are plain equi-joins: Spark
-broadcasts a side when its measured size is under the broadcast threshold
-and otherwise sort-merges, with adaptive execution splitting any skewed key
-(a best-selling product or a wholesale buyer) across several tasks.  Every
-breakdown aggregates with a partial aggregate before its shuffle.
+``sale_detail`` is the wide base row.  Lines join their order on
+``order_id`` (a few lines per order, never skewed).  The buyer and product
+joins are salted for the most frequent buyers and products: a wholesale
+buyer or a best-selling product can hold a large share of all lines, and
+salting spreads its lines over many tasks instead of one.  Every breakdown
+aggregates with a partial aggregate before its shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions import text as TX
 from shopmetrics.functions import time as TM
+from shopmetrics.operators.joins import salted_join, top_keys
 
 SALE_COLUMNS = [
     "order_detail_id",
@@ -72,7 +74,11 @@ def sale_detail(
         F.col("tm_id").alias("sku_tm_id"),
         F.col("category1_name").alias("sku_category1_name"),
     )
-    joined = lines.join(o, "order_id").join(u, "user_id").join(s, "sku_id")
+    with_order = lines.join(o, "order_id")
+    hot_buyers = top_keys(orders.select("user_id"), "user_id")
+    hot_products = top_keys(order_details.select("sku_id"), "sku_id")
+    with_buyer = salted_join(with_order, u, "user_id", hot_buyers, salt_from=["order_detail_id"])
+    joined = salted_join(with_buyer, s, "sku_id", hot_products, salt_from=["order_detail_id"])
     return joined.select(
         "order_detail_id",
         "order_id",

@@ -101,4 +101,5 @@ def upsert(docs: DataFrame, changes: DataFrame) -> DataFrame:
 
 def get_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored documents for the ids asked for; unknown ids give no row."""
-    return docs.join(ids.select("id"), "id", "left_semi").select(*DOC_COLUMNS)
+    asked = ids.select("id").distinct()  # an id asked many times is one row before the join
+    return docs.join(asked, "id", "left_semi").select(*DOC_COLUMNS)

@@ -149,3 +149,18 @@ def test_offsets_read_and_commit(spark):
     assert OF.read_from_offsets(recs, after).count() == 0
     no_marks = spark.createDataFrame([], SCHEMAS["offset_marks"])
     assert OF.read_from_offsets(recs, no_marks).count() == 5
+
+
+def test_salted_join_equals_plain_join(spark):
+    from shopmetrics.operators.joins import salted_join, top_keys
+
+    # Made-up lines where key 1 holds most rows, plus a key with no match.
+    lines = spark.createDataFrame([(i, 1 if i % 3 else (i % 7) + 2) for i in range(600)] + [(999, 42)], "line long, k long")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 10)], "k long, name string")
+    hot = top_keys(lines, "k", k=2)
+    assert {r.k for r in hot.collect()} <= {1, 2, 3, 4, 5, 6, 7, 8}
+    salted = salted_join(lines, dim, "k", hot, salt_from=["line"], salts=8)
+    plain = lines.join(dim, "k")
+    assert sorted(map(tuple, salted.select("line", "k", "name").collect())) == sorted(
+        map(tuple, plain.select("line", "k", "name").collect())
+    )
