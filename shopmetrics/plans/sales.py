@@ -135,3 +135,18 @@ SALES_BY_CATEGORY_SQL = SALE_DETAIL_SQL + "\nSELECT sku_category1_name AS name,
 USER_SKU_DAILY_SQL = SALE_DETAIL_SQL + """
 SELECT dt, user_id, sku_id, sum(sku_num) AS sku_num, count(DISTINCT order_id) AS order_count,
   CAST(sum(order_amount) AS DECIMAL(18,2)) AS order_amount FROM detail GROUP BY 1, 2, 3"""
+
+SALES_STATS_PANEL_SQL = SALE_DETAIL_SQL + f""", m AS (SELECT * FROM detail WHERE {_DAY}),
+parts AS (
+  SELECT 'total' AS section, 'total' AS name, count(*) AS value FROM m
+  UNION ALL SELECT 'age', 'under 20', count(*) FILTER (WHERE user_age < 20) FROM m
+  UNION ALL SELECT 'age', '20 to 30', count(*) FILTER (WHERE user_age BETWEEN 20 AND 30) FROM m
+  UNION ALL SELECT 'age', 'over 30', count(*) FILTER (WHERE user_age > 30) FROM m
+  UNION ALL SELECT 'age', 'unknown', count(*) FILTER (WHERE user_age IS NULL) FROM m
+  UNION ALL SELECT 'gender', 'male', count(*) FILTER (WHERE user_gender = 'M') FROM m
+  UNION ALL SELECT 'gender', 'female', count(*) FILTER (WHERE user_gender = 'F') FROM m
+  UNION ALL SELECT 'gender', 'unknown', count(*) FILTER (WHERE user_gender IS NULL OR user_gender NOT IN ('M', 'F')) FROM m
+)
+SELECT section, name, value,
+  CASE WHEN section <> 'total' AND (SELECT count(*) FROM m) > 0 THEN value / (SELECT count(*) FROM m) END AS share
+FROM parts WHERE name <> 'unknown' OR value > 0"""

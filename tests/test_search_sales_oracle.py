@@ -36,6 +36,7 @@ CASES = [
     (PS.sale_detail_search, PS.SALE_DETAIL_SEARCH_SQL),
     (PS.sales_by_age, PS.SALES_BY_AGE_SQL),
     (PS.sales_by_gender, PS.SALES_BY_GENDER_SQL),
+    (PS.sales_stats_panel, PS.SALES_STATS_PANEL_SQL),
     (PS.sales_by_region, PS.SALES_BY_REGION_SQL),
     (PS.region_bands, PS.REGION_BANDS_SQL),
     (PS.sales_by_category, PS.SALES_BY_CATEGORY_SQL),
