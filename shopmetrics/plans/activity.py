@@ -153,7 +153,7 @@ DAY_OVER_DAY_SQL = LAUNCHES_SQL + """, daily AS (
   SELECT dt, count(DISTINCT mid) AS value FROM launches GROUP BY dt
 )
 SELECT a.dt, a.value, b.value AS previous,
-  CASE WHEN b.value <> 0 THEN (a.value - b.value) * 100.0 / b.value END AS change_pct
+  CASE WHEN b.value <> 0 THEN (a.value - b.value) / b.value * 100 END AS change_pct
 FROM daily a LEFT JOIN daily b ON b.dt = strftime(CAST(a.dt AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')"""
 
 PREVIOUS_DAY_SQL = LAUNCHES_SQL + """

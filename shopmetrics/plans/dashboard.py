@@ -99,4 +99,4 @@ DASHBOARD_TILES_SQL = LAUNCHES_SQL + _FIRSTS + f""", m AS (
     (SELECT count(*) FROM user_first WHERE first_dt = {_Y})
 )
 SELECT id, name, today, yesterday,
-  CASE WHEN yesterday <> 0 THEN (today - yesterday) * 100.0 / yesterday END AS change_pct FROM m"""
+  CASE WHEN yesterday <> 0 THEN (today - yesterday) / yesterday * 100 END AS change_pct FROM m"""
