@@ -213,6 +213,13 @@ def top_terms(facts: DataFrame, d: str, field: str = "hr", n: int = 24) -> DataF
     )
 
 
+def dau_by_attribute(facts: DataFrame, field: str) -> DataFrame:
+    """Facts per day and value of a fact attribute (channel, version, area); null is its own group."""
+    if field not in ("ar", "ch", "vc"):
+        raise ValueError(f"unsupported field {field!r}")
+    return facts.groupBy("dt", field).agg(F.count(F.lit(1)).alias("value"))
+
+
 def dau_by_province(facts: DataFrame, provinces: DataFrame) -> DataFrame:
     """Facts per day and province; unmatched or null areas go to 'unknown'.
 

@@ -88,6 +88,16 @@ def top_terms(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY, field: s
     return A.top_terms(A.first_launch(launches(spark, data_dir)), d, field, n)
 
 
+def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active devices per day and channel of the kept first launch."""
+    return A.dau_by_attribute(A.first_launch(launches(spark, data_dir)), "ch")
+
+
+def dau_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active devices per day and app version of the kept first launch."""
+    return A.dau_by_attribute(A.first_launch(launches(spark, data_dir)), "vc")
+
+
 def dau_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active devices per day and province."""
     facts = A.first_launch(launches(spark, data_dir))
@@ -194,3 +204,7 @@ EVENT_VS_INGEST_DAY_SQL = LAUNCHES_SQL + """, kept AS (
 SELECT dt, strftime(CAST(arrived AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS ingest_dt, count(*) AS facts
 FROM kept GROUP BY 1, 2"""
 FACT_KEYS_SQL = LAUNCHES_SQL + "\nSELECT dt, mid FROM facts"
+
+DAU_BY_CHANNEL_SQL = LAUNCHES_SQL + "\nSELECT dt, ch, count(*) AS value FROM facts GROUP BY dt, ch"
+
+DAU_BY_VERSION_SQL = LAUNCHES_SQL + "\nSELECT dt, vc, count(*) AS value FROM facts GROUP BY dt, vc"

@@ -34,6 +34,8 @@ QUERIES: dict[str, Query] = {
     "launch_count": activity.launch_count,
     "top_terms": activity.top_terms,
     "dau_by_province": activity.dau_by_province,
+    "dau_by_channel": activity.dau_by_channel,
+    "dau_by_version": activity.dau_by_version,
     "late_launch_report": activity.late_launch_report,
     "approx_dau_by_day": activity.approx_dau_by_day,
     "approx_hourly_active": activity.approx_hourly_active,
