@@ -1,12 +1,17 @@
 """Column expressions that read one JSON app log.
 
-A log is parsed in two levels.  The envelope keeps ``common``, ``page``,
-``start`` and ``ts`` as raw JSON text, so a member of an unexpected type can
-never spoil the rest of the record; the small ``common`` and ``page`` objects
-are then parsed on their own.  The parser is strict: single quotes and
-``NaN``-style numbers make a record unparseable, as they would in any JSON
-reader, and anything that is not an object (arrays, ``null``, junk, truncated
-text) is flagged through the corrupt-record column.
+Logs are parsed once with a typed schema (``common`` and ``page`` as
+structs of text members, ``start`` and ``ts`` as raw text).  The parser is
+strict: single quotes and ``NaN``-style numbers make a record unparseable,
+as they would in any JSON reader, and anything that is not an object
+(arrays, ``null``, junk, truncated text) is flagged through the
+corrupt-record column.
+
+A record is also flagged when ``common`` or ``page`` is present but not an
+object.  Only flagged records are parsed a second time, with every
+top-level member kept as raw text, which cannot fail on member types: that
+parse tells invalid text from an object with an odd member, and supplies
+the fields of the latter.
 """
 
 from __future__ import annotations
@@ -26,6 +31,15 @@ COMMON_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in COMMON_F
 PAGE_SCHEMA = T.StructType(
     [T.StructField("during_time", T.StringType()), T.StructField("page_id", T.StringType())]
 )
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("common", COMMON_SCHEMA),
+        T.StructField("start", T.StringType()),
+        T.StructField("page", PAGE_SCHEMA),
+        T.StructField("ts", T.StringType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -40,6 +54,11 @@ _MEMBER_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
+def typed(value: Column) -> Column:
+    """The log with ``common`` and ``page`` as structs, plus the corrupt-record marker."""
+    return F.from_json(value, TYPED_SCHEMA, STRICT_JSON)
+
+
 def envelope(value: Column) -> Column:
     """Top-level members as raw JSON text, plus the corrupt-record marker."""
     return F.from_json(value, ENVELOPE_SCHEMA, STRICT_JSON)

@@ -44,20 +44,26 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     the eight ``common`` members, has_start, page_id, during_time, ts.
     """
     carried = [*RECORD_KEY, "timestamp", *(["value"] if keep_value else [])]
-    enveloped = records.select(*carried, _once(J.envelope(F.col("value")).alias("_env")))
-    env = F.col("_env")
-    members = enveloped.select(
+    inner = [*RECORD_KEY, "timestamp", "value"]
+    fast = records.select(*inner, _once(J.typed(F.col("value")).alias("_fast")))
+    clean = F.col("_fast").isNotNull() & F.col(f"_fast.{J.CORRUPT}").isNull()
+    checked = fast.select(
+        *inner,
+        "_fast",
+        _once(clean.alias("_clean"), F.when(~clean, J.envelope(F.col("value"))).alias("_raw")),
+    )
+    clean, raw, typed = F.col("_clean"), F.col("_raw"), F.col("_fast")
+    members = checked.select(
         *carried,
         _once(
-            J.is_object(env).alias("_obj"),
-            J.has_start(env).alias("_start"),
-            J.member_object(env["common"], J.COMMON_SCHEMA).alias("_common"),
-            env["page"].alias("_page_text"),
-            J.integer_or_null(env["ts"]).alias("ts"),
+            (clean | (raw.isNotNull() & raw[J.CORRUPT].isNull())).alias("_obj"),
+            F.when(clean, J.has_start(typed)).otherwise(J.has_start(raw)).alias("_start"),
+            F.when(clean, typed["common"]).otherwise(J.member_object(raw["common"], J.COMMON_SCHEMA)).alias("_common"),
+            F.when(clean, typed["page"]).otherwise(J.member_object(raw["page"], J.PAGE_SCHEMA)).alias("_page"),
+            J.integer_or_null(F.when(clean, typed["ts"]).otherwise(raw["ts"])).alias("ts"),
         ),
     )
-    obj, start = F.col("_obj"), F.col("_start")
-    page = J.member_object(F.col("_page_text"), J.PAGE_SCHEMA)
+    obj, start, page = F.col("_obj"), F.col("_start"), F.col("_page")
     route = F.when(~obj, "reject").when(start, "start").otherwise("event")
     mid = F.col("_common.mid")
     reason = (

@@ -51,8 +51,10 @@ def test_each_record_is_parsed_once(spark, sf01):
     blocks = [b for b in plan.split("\n\n") if b.startswith("(")]
     filters = [b for b in blocks if b.split("\n")[0].split(" ", 1)[1].startswith("Filter")]
     assert all("from_json" not in b for b in filters)
-    envelope_parses = sum(b.count("from_json(StructField(common") for b in blocks)
-    assert envelope_parses == 1
+    typed_parses = sum(b.count("from_json(StructField(common,StructType") for b in blocks)
+    assert typed_parses == 1
+    fallback = [b for b in blocks if "from_json(StructField(common,StringType" in b]
+    assert len(fallback) == 1 and "CASE WHEN" in fallback[0] and "END" in fallback[0]
 
 
 def test_first_launch_limits_groups_on_both_sides_of_one_shuffle(spark, sf01):
