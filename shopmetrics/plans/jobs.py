@@ -9,8 +9,11 @@ caller would read back from what it wrote.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopmetrics.operators import activity as A
 from shopmetrics.operators import facts as FT
@@ -90,18 +93,19 @@ def build_fact_table(spark: SparkSession, data_dir: str, out: str, tz: str = "UT
     """
     shared_dir(spark)
     parsed = L.with_launch_times(L.parse_records(_records(spark, data_dir), keep_value=True), tz)
-    starts = parsed.where(F.col("route") == "start").select(
+    starts = L.with_ingest_day(parsed).where(F.col("route") == "start").select(
         "topic",
         "partition",
         "offset",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "ingest_dt",
         *L.LAUNCH_COLUMNS,
     ).checkpoint(eager=True)
     rejected = starts.where(F.col("reason").isNotNull())
-    rejected.select("topic", "partition", "offset", "reason", "value").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    rejected.select("topic", "partition", "offset", "reason", "value", "ingest_dt").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("ingest_dt").parquet(f"{out}/quarantine")
     launches = starts.where(F.col("reason").isNull())
     return FT.write_facts(A.first_launch(launches), f"{out}/facts")
 
@@ -209,12 +213,21 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, out: str | None = No
     read = OF.records_from_marks(_records(spark, data_dir), marks)
     facts = A.first_launch(L.launches(read))
     new, _ = FT.append_unseen(facts, sink)
-    OF.next_marks(read, marks).write.mode("overwrite").parquet(f"{out}/offset_marks")
+    commit_marks(OF.next_marks(read, marks), f"{out}/offset_marks")
     return new
 
 
+def commit_marks(marks: DataFrame, path: str) -> None:
+    """Commit read positions as a new version; earlier commits stay untouched."""
+    marks.coalesce(1).write.mode("errorifexists").parquet(f"{path}/commit={time.time_ns()}")
+
+
 def committed_marks(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["offset_marks"]).parquet(f"{out}/offset_marks")
+    """The most recently committed read positions."""
+    schema = T.StructType(SCHEMAS["offset_marks"].fields + [T.StructField("commit", T.LongType())])
+    versions = spark.read.schema(schema).parquet(f"{out}/offset_marks")
+    latest = versions.agg(F.max("commit").alias("commit"))
+    return versions.join(latest, "commit").drop("commit")
 
 
 # Reference SQL (DuckDB) for the same queries.
