@@ -85,22 +85,17 @@ def hourly_vs_yesterday(by_hour: DataFrame, d: str) -> DataFrame:
 def cumulative_by_hour(by_hour: DataFrame) -> DataFrame:
     """Running device count through each of the 24 hours of every day with facts.
 
-    Each (dt, hr, n) row contributes n to hours hr..23; one zero row per hour
-    makes the series dense.  All of it is a generator plus a hash aggregate,
-    with no window over a whole day.
+    Each (dt, hr, n) row is spread over the 24 hours of its day, adding n
+    to hours hr..23 and 0 before, so every day gets all 24 rows.  One
+    generator and one hash aggregate, with no window over a whole day.
     """
-    hr_int = F.col("hr").cast("int")
-    spread = by_hour.select(
-        "dt", F.explode(F.sequence(hr_int, F.lit(23))).alias("h"), F.col("value")
-    )
-    zeros = by_hour.select("dt").distinct().select(
-        "dt", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"), F.lit(0).cast("bigint").alias("value")
-    )
+    hour = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")
+    spread = by_hour.select("dt", F.col("hr").cast("int").alias("_hr"), "value", hour)
+    part = F.when(F.col("h") >= F.col("_hr"), F.col("value")).otherwise(F.lit(0))
     return (
-        spread.unionByName(zeros)
-        .groupBy("dt", "h")
-        .agg(F.sum("value").alias("value"))
-        .select("dt", F.lpad(F.col("h").cast("string"), 2, "0").alias("hr"), "value")
+        spread.groupBy("dt", "h")
+        .agg(F.sum(part).alias("value"))
+        .select("dt", F.lpad(F.col("h").cast("string"), 2, "0").alias("hr"), F.col("value").cast("bigint").alias("value"))
     )
 
 
@@ -139,12 +134,26 @@ def change_pct(value: Column, previous: Column) -> Column:
 
 
 def day_over_day(daily: DataFrame) -> DataFrame:
-    """Each day's value with the calendar day before's; missing days are never skipped."""
-    prev = daily.select(
-        F.date_add(F.to_date("dt"), 1).cast("string").alias("dt"), F.col("value").alias("previous")
+    """Each day's value with the calendar day before's; missing days are never skipped.
+
+    Every daily row is emitted twice, as itself and as the previous value of
+    the next calendar day; one hash aggregate pairs them, with no self-join.
+    """
+    day = F.to_date("dt")
+    both = daily.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("dt").alias("dt"), F.col("value").alias("cur"), F.lit(None).cast("bigint").alias("prev")),
+                F.struct(
+                    F.date_add(day, 1).cast("string").alias("dt"),
+                    F.lit(None).cast("bigint").alias("cur"),
+                    F.col("value").alias("prev"),
+                ),
+            )
+        )
     )
-    joined = daily.join(prev, "dt", "left")
-    return joined.select(
+    paired = both.groupBy("dt").agg(F.max("cur").alias("value"), F.max("prev").alias("previous"))
+    return paired.where(F.col("value").isNotNull()).select(
         "dt",
         "value",
         "previous",

@@ -10,14 +10,29 @@ from shopmetrics.operators import activity as A
 from shopmetrics.operators import logs as L
 from shopmetrics.plans.jobs import fact_table
 from shopmetrics.plans.logs import LAUNCHES_SQL
+from shopmetrics.session import shared_dir
 from shopmetrics.sources.tables import read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
 
 
+def launches_until(spark: SparkSession, data_dir: str, d: str) -> DataFrame:
+    """Narrow launch rows up to day ``d``, parsed once and checkpointed.
+
+    Each panel computes several metrics from the same launches; reading
+    them back from the checkpoint costs far less than parsing the raw logs
+    once per metric.
+    """
+    shared_dir(spark)
+    launches = L.launches(read_log_records(spark, data_dir))
+    narrow = launches.where(F.col("dt") <= d).select("topic", "partition", "offset", "mid", "uid", "dt")
+    return narrow.checkpoint(eager=True)
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Two metric rows for a day: daily active devices, then new users."""
-    launches = L.launches(read_log_records(spark, data_dir))
+    d = TM.check_date(d)
+    launches = launches_until(spark, data_dir, d)
     history = read_table(spark, data_dir, "dau_history")
     dau = A.dau_total(launches, d).select(
         F.lit("dau").alias("id"), F.lit("Daily active devices").alias("name"), "value"
@@ -41,7 +56,7 @@ def dashboard_tiles(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) ->
     """Launches, daily active devices and new users for a day, against the day before."""
     d = TM.check_date(d)
     y = TM.day_before(d)
-    launches = L.launches(read_log_records(spark, data_dir))
+    launches = launches_until(spark, data_dir, d)
     history = read_table(spark, data_dir, "dau_history")
     two_days = launches.where(F.col("dt").isin(d, y))
     per_record = two_days.select("topic", "partition", "offset", "dt").distinct()
