@@ -128,54 +128,51 @@ def search_page(matches: DataFrame, d: str, offset: int = 0, size: int = 20) ->
     return rows.join(search_total(matches, d), "dt").select(*SALE_COLUMNS, "total")
 
 
-def _split(totals: DataFrame, parts: list[tuple[str, Column]], optional: str, optional_col: Column) -> DataFrame:
-    rows = [F.struct(F.lit(n).alias("name"), c.alias("value")) for n, c in parts]
-    rows.append(F.struct(F.lit(optional).alias("name"), optional_col.alias("value")))
-    long = totals.select("total", F.inline(F.array(*rows)))
-    return long.where((F.col("name") != optional) | (F.col("value") > 0)).select(
-        "name",
-        "value",
-        F.try_divide(F.col("value").cast("double"), F.col("total").cast("double")).alias("share"),
+def _band_counts(matches: DataFrame, age: bool = True, gender: bool = True) -> DataFrame:
+    """One row: total matches and the counts of the age bands and/or genders, in one aggregate."""
+    a, g = F.col("user_age"), F.col("user_gender")
+    aggs = [F.count(F.lit(1)).alias("total")]
+    if age:
+        aggs += [
+            F.count(F.when(a < 20, 1)).alias("age_a"),
+            F.count(F.when((a >= 20) & (a <= 30), 1)).alias("age_b"),
+            F.count(F.when(a > 30, 1)).alias("age_c"),
+            F.count(F.when(a.isNull(), 1)).alias("age_u"),
+        ]
+    if gender:
+        aggs += [F.count(F.when(g == GENDERS["male"], 1)).alias("g_m"), F.count(F.when(g == GENDERS["female"], 1)).alias("g_f")]
+    counts = matches.agg(*aggs)
+    return counts.withColumn("g_u", F.col("total") - F.col("g_m") - F.col("g_f")) if gender else counts
+
+
+def _rows(counts: DataFrame, parts: list[tuple[str, str, str]]) -> DataFrame:
+    """(section, name, value, share) rows from the one-row counts; 'unknown' rows only when non-empty."""
+    rows = [F.struct(F.lit(sec).alias("section"), F.lit(name).alias("name"), F.col(c).alias("value")) for sec, name, c in parts]
+    long = counts.select("total", F.inline(F.array(*rows)))
+    kept = long.where((F.col("name") != "unknown") | (F.col("value") > 0))
+    share = F.when(
+        F.col("section") != "total", F.try_divide(F.col("value").cast("double"), F.col("total").cast("double"))
     )
+    return kept.select("section", "name", "value", share.alias("share"))
+
+
+AGE_PARTS = [("age", AGE_BANDS[0], "age_a"), ("age", AGE_BANDS[1], "age_b"), ("age", AGE_BANDS[2], "age_c"), ("age", "unknown", "age_u")]
+GENDER_PARTS = [("gender", "male", "g_m"), ("gender", "female", "g_f"), ("gender", "unknown", "g_u")]
 
 
 def by_age(matches: DataFrame) -> DataFrame:
     """Count and share of matches per buyer age band; 'unknown' only when non-empty."""
-    age = F.col("user_age")
-    totals = matches.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(age < 20, 1)).alias("a"),
-        F.count(F.when((age >= 20) & (age <= 30), 1)).alias("b"),
-        F.count(F.when(age > 30, 1)).alias("c"),
-        F.count(F.when(age.isNull(), 1)).alias("u"),
-    )
-    return _split(
-        totals, [(AGE_BANDS[0], F.col("a")), (AGE_BANDS[1], F.col("b")), (AGE_BANDS[2], F.col("c"))], "unknown", F.col("u")
-    )
+    return _rows(_band_counts(matches, gender=False), AGE_PARTS).drop("section")
 
 
 def by_gender(matches: DataFrame) -> DataFrame:
     """Count and share of matches per buyer gender; 'unknown' only when non-empty."""
-    g = F.col("user_gender")
-    totals = matches.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(g == GENDERS["male"], 1)).alias("m"),
-        F.count(F.when(g == GENDERS["female"], 1)).alias("f"),
-    ).withColumn("u", F.col("total") - F.col("m") - F.col("f"))
-    return _split(totals, [("male", F.col("m")), ("female", F.col("f"))], "unknown", F.col("u"))
+    return _rows(_band_counts(matches, age=False), GENDER_PARTS).drop("section")
 
 
 def stats_panel(matches: DataFrame) -> DataFrame:
-    """Total matches plus the age and gender breakdowns as one result."""
-    total = matches.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("total").alias("section"),
-        F.lit("total").alias("name"),
-        "value",
-        F.lit(None).cast("double").alias("share"),
-    )
-    age = by_age(matches).select(F.lit("age").alias("section"), "name", "value", "share")
-    gender = by_gender(matches).select(F.lit("gender").alias("section"), "name", "value", "share")
-    return total.unionByName(age).unionByName(gender)
+    """Total matches plus the age and gender breakdowns, from one aggregate."""
+    return _rows(_band_counts(matches), [("total", "total", "total"), *AGE_PARTS, *GENDER_PARTS])
 
 
 def by_region(detail: DataFrame, provinces: DataFrame) -> DataFrame:
