@@ -5,10 +5,13 @@ not a JSON object, ``start`` (a launch) when it has a non-null ``start``
 member, ``event`` otherwise.  Launches additionally need a device id and a
 valid event time; launches that lack them are quarantined with a reason.
 
+Each record's JSON is parsed once (see ``parse_records``); later filters
+on route or reason cannot make Spark parse it again.
+
 The topic delivers some records twice as identical rows.  Operators that
-count records deduplicate on ``(topic, partition, offset)`` only after the
-record has been reduced to a few narrow columns, so the shuffle never carries
-the raw log text.
+count records deduplicate on ``(topic, partition, offset)`` after the record
+has been reduced to a few narrow columns.  Only the collector, which must
+write every text exactly once, carries the text through its deduplication.
 """
 
 from __future__ import annotations
@@ -42,6 +45,11 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
 
     Columns: topic, partition, offset, timestamp, [value,] route, reason,
     the eight ``common`` members, has_start, page_id, during_time, ts.
+
+    The typed parse runs once per record; only records it flags are parsed
+    again as raw text, to tell invalid text from an object whose ``common``
+    or ``page`` is not an object.  Both results are produced as generator
+    output so that no later filter can duplicate the work.
     """
     carried = [*RECORD_KEY, "timestamp", *(["value"] if keep_value else [])]
     inner = [*RECORD_KEY, "timestamp", "value"]
