@@ -186,3 +186,24 @@ def test_approximate_counts_stay_within_bound_for_large_groups(spark):
     launches = ids.unionByName(ids).withColumn("dt", F.lit("2021-04-07"))
     est = A.approx_distinct_devices(launches, ["dt"]).collect()[0].value
     assert abs(est - 300_000) <= 0.01 * 300_000
+
+
+def test_time_parts_follow_daylight_saving(spark):
+    from shopmetrics.functions import time as TM
+
+    # 2021-03-14: New York moves from UTC-5 to UTC-4 at 07:00 UTC.
+    switch = dt_march(14) + 7 * 3_600_000
+    rows = [(switch - 1,), (switch,)]
+    df = spark.createDataFrame(rows, "ts long")
+    local = TM.local_millis(F.col("ts"), "America/New_York")
+    got = [
+        (r.d, r.h, r.m)
+        for r in df.select(
+            TM.day_string(local).alias("d"), TM.hour_string(local).alias("h"), TM.minute_string(local).alias("m")
+        ).collect()
+    ]
+    assert got == [("2021-03-14", "01", "59"), ("2021-03-14", "03", "00")]
+
+
+def dt_march(day: int) -> int:
+    return int(dt.datetime(2021, 3, day, tzinfo=dt.timezone.utc).timestamp() * 1000)
