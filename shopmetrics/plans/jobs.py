@@ -152,19 +152,31 @@ def seed_sink(spark: SparkSession, data_dir: str, out: str) -> str:
     return out
 
 
+def append_with_report(facts: DataFrame, run: str) -> DataFrame:
+    """Append unseen facts to ``run/facts`` and record rows per day under ``run/write_counts``.
+
+    The report is computed from the checkpointed new rows, so it describes
+    exactly what this write carried.  Returns the appended rows.
+    """
+    new, _ = FT.append_unseen(facts, f"{run}/facts")
+    report = new.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    report.withColumn("written_at", F.lit(time.time_ns())).write.mode("append").parquet(f"{run}/write_counts")
+    return new
+
+
 def incremental_dau_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append first launches for device-days the sink lacks; returns the appended rows."""
-    sink = seed_sink(spark, data_dir, out or f"{new_run_dir(spark, 'sink')}/facts")
+    run = out or new_run_dir(spark, "sink")
+    seed_sink(spark, data_dir, f"{run}/facts")
     facts = A.first_launch(L.launches(_records(spark, data_dir)))
-    new, _ = FT.append_unseen(facts, sink)
-    return new
+    return append_with_report(facts, run)
 
 
 def sink_dau_by_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily active devices read from the sink after the incremental append."""
-    sink = out or f"{new_run_dir(spark, 'sink')}/facts"
-    incremental_dau_append(spark, data_dir, sink)
-    stored = read_fact_table(spark, sink)
+    run = out or new_run_dir(spark, "sink")
+    incremental_dau_append(spark, data_dir, run)
+    stored = read_fact_table(spark, f"{run}/facts")
     return stored.groupBy("dt").agg(F.count_distinct("mid").alias("value"))
 
 
@@ -208,11 +220,11 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, out: str | None = No
     failed run is simply repeated from the same marks.
     """
     out = out or new_run_dir(spark, "resume")
-    sink = seed_sink(spark, data_dir, f"{out}/facts")
+    seed_sink(spark, data_dir, f"{out}/facts")
     marks = read_table(spark, data_dir, "offset_marks")
     read = OF.records_from_marks(_records(spark, data_dir), marks)
     facts = A.first_launch(L.launches(read))
-    new, _ = FT.append_unseen(facts, sink)
+    new = append_with_report(facts, out)
     commit_marks(OF.next_marks(read, marks), f"{out}/offset_marks")
     return new
 

@@ -27,3 +27,11 @@ def test_second_run_after_commit_reads_nothing(spark, sf01):
 def test_kafka_starting_offsets_from_marks(spark):
     marks = spark.createDataFrame([("app-log", 0, 5), ("app-log", 3, 12), ("other", 1, 0)], "topic string, partition int, next_offset bigint")
     assert json.loads(starting_offsets_json(marks)) == {"app-log": {"0": 5, "3": 12}, "other": {"1": 0}}
+
+
+def test_append_reports_rows_per_day(spark, sf01):
+    out = new_run_dir(spark, "append-test")
+    appended = jobs.incremental_dau_append(spark, sf01, out)
+    report = {r.dt: r.rows for r in spark.read.parquet(f"{out}/write_counts").collect()}
+    per_day = {r.dt: r["count"] for r in appended.groupBy("dt").count().collect()}
+    assert report == per_day and sum(report.values()) == appended.count()
