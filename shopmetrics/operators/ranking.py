@@ -7,9 +7,9 @@ partition, so its size is bounded by the partition count, never by the data)
 turns local positions into global ranks.  The sorted rows are checkpointed
 between the two passes so both see the same partitioning.
 
-``page`` is the top-k form for a single page: ranks ``offset+1 ..
-offset+size`` only.  Each task keeps its best ``offset+size`` rows, so the
-final merge handles at most that many per task.
+``page`` returns one page, ranks ``offset+1 .. offset+size``: as a top-k
+for shallow pages (each task keeps its best ``offset+size`` rows), and from
+the global ranking for deep ones.
 """
 
 from __future__ import annotations
@@ -35,9 +35,21 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return ranked.withColumn(rank_col, F.col("_start") + local + 1).drop("_pos", "_part", "_start")
 
 
+# Deepest page served by a top-k: each task keeps at most this many rows.
+TOP_K_ROWS = 100_000
+
+
 def page(df: DataFrame, order: list[Column], offset: int, size: int, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked ``offset+1 .. offset+size`` under ``order``, with their rank."""
+    """Rows ranked ``offset+1 .. offset+size`` under ``order``, with their rank.
+
+    Shallow pages are a top-k (each task keeps ``offset+size`` rows); a page
+    deeper than ``TOP_K_ROWS`` is cut from the distributed global ranking
+    instead, so no task ever holds more than its share of the data.
+    """
     if offset < 0 or size < 0:
         raise ValueError("offset and size must be non-negative")
+    if offset + size > TOP_K_ROWS:
+        ranked = global_rank(df, order, rank_col)
+        return ranked.where(F.col(rank_col).between(offset + 1, offset + size))
     top = df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions import text as TX
 from shopmetrics.functions import time as TM
 from shopmetrics.operators.joins import salted_join, top_keys
+from shopmetrics.operators.ranking import page
 
 SALE_COLUMNS = [
     "order_detail_id",
@@ -119,12 +120,10 @@ def search_total(matches: DataFrame, d: str) -> DataFrame:
 def search_page(matches: DataFrame, d: str, offset: int = 0, size: int = 20) -> DataFrame:
     """One page of matches by ``order_detail_id`` with the unpaged total on every row.
 
-    The page is a top-k; the total is a one-row aggregate joined on the day.
+    The page is cut as in ``ranking.page``; the total is a one-row aggregate
+    joined on the day.
     """
-    if offset < 0 or size < 0:
-        raise ValueError("offset and size must be non-negative")
-    ordered = matches.orderBy("order_detail_id")
-    rows = (ordered.offset(offset) if offset else ordered).limit(size)
+    rows = page(matches, [F.col("order_detail_id").asc()], offset, size)
     return rows.join(search_total(matches, d), "dt").select(*SALE_COLUMNS, "total")
 
 

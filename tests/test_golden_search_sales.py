@@ -164,3 +164,12 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(map(tuple, salted.select("line", "k", "name").collect())) == sorted(
         map(tuple, plain.select("line", "k", "name").collect())
     )
+
+
+def test_deep_pages_come_from_the_global_ranking(spark, monkeypatch):
+    from shopmetrics.operators import ranking
+
+    shallow = [(r["rank"], r.id) for r in S.paginate(docs(spark), 2, 3).orderBy("rank").collect()]
+    monkeypatch.setattr(ranking, "TOP_K_ROWS", 2)
+    deep = [(r["rank"], r.id) for r in S.paginate(docs(spark), 2, 3).orderBy("rank").collect()]
+    assert deep == shallow == [(3, 2), (4, 4), (5, 6)]
