@@ -18,6 +18,7 @@ gathered while the rows are written, with no second pass over the data.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def write_facts(facts: DataFrame, path: str, mode: str = "overwrite") -> int:
     across tasks and merges light ones) instead of one small file per task
     and day.
     """
-    obs = Observation("fact_write")
+    obs = Observation(f"fact_write_{uuid.uuid4().hex}")
     observed = facts.select(*FACT_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", "dt")
     (
         observed.write.mode(mode)
@@ -117,8 +118,6 @@ def rebuild_days(facts: DataFrame, path: str, a: str, b: str) -> int:
 
 
 def _clear_partitions(spark: SparkSession, path: str, days: list[str]) -> None:
-    import uuid
-
     name = f"facts_{uuid.uuid4().hex}"
     cols = ", ".join(f"{c} STRING" for c in FACT_COLUMNS if c not in ("ts", "dt"))
     spark.sql(
