@@ -173,3 +173,17 @@ def test_deep_pages_come_from_the_global_ranking(spark, monkeypatch):
     monkeypatch.setattr(ranking, "TOP_K_ROWS", 2)
     deep = [(r["rank"], r.id) for r in S.paginate(docs(spark), 2, 3).orderBy("rank").collect()]
     assert deep == shallow == [(3, 2), (4, 4), (5, 6)]
+
+
+def test_global_rank_matches_a_python_sort(spark):
+    import random
+
+    from shopmetrics.operators.ranking import global_rank
+
+    rnd = random.Random(11)
+    # Made-up scores with many ties and some nulls, spread over several partitions.
+    rows = [(i, rnd.choice([None, 1.0, 2.5, 2.5, 7.0, 9.9])) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, doubanScore double").repartition(7)
+    got = {r.id: r["rank"] for r in global_rank(df, S.score_order()).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert got == {row[0]: i + 1 for i, row in enumerate(ordered)}
