@@ -126,7 +126,7 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return held.select(
         "doc_id", "lang", F.exp("loss").alias("perplexity"), F.exp("low").alias("low"), F.exp("high").alias("high"),
         F.coalesce((F.col("_chars") == 0) | F.col("loss").between(F.col("low"), F.col("high")), F.lit(True)).alias("kept"),
-    )
+    )
 
 
 def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
