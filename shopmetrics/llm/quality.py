@@ -3,12 +3,14 @@
 The model is an interpolated modified Kneser-Ney model of character n-grams,
 counted over all trusted texts.  Characters fall into a fixed alphabet, so the
 table of probabilities has a fixed size however much text is counted, and every
-task can hold it.  A document is kept when its perplexity lies within a range
+task can hold it.  Trusted texts fall into two halves with a model each, and every
+text is scored by the model that has not counted it.  A document is kept when its perplexity lies within a range
 set by quantiles of the trusted texts of its language.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,15 +54,21 @@ def ngram_codes(text: str) -> np.ndarray:
     return codes
 
 
+def half_of(text: str) -> int:
+    """0 or 1; copies of a text fall into the same half."""
+    return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
+
+
 def ngram_counts(trusted: DataFrame) -> DataFrame:
-    """``code, n`` over all texts, counted within each task before the shuffle."""
+    """``code, n`` over all texts, counted within each task before the shuffle; the second half's codes follow the first's."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        total = np.zeros(2 * SYMBOLS**ORDER, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                codes, n = np.unique(ngram_codes(text.as_py() or ""), return_counts=True)
-                total[codes] += n
+                text = text.as_py() or ""
+                codes, n = np.unique(ngram_codes(text), return_counts=True)
+                total[codes + half_of(text) * SYMBOLS**ORDER] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
 
@@ -84,16 +92,16 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return -np.log(p).astype(np.float32).ravel()
 
 
-def losses(documents: DataFrame, table: np.ndarray) -> DataFrame:
-    """``documents`` with ``_chars`` and ``_loss``, the sum of their characters' negative log probabilities."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+def losses(documents: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """``documents``, each half scored by its own one of ``tables``, with ``_chars`` and ``_loss``, the sum of their characters' negative log probabilities."""
+    shared = documents.sparkSession.sparkContext.broadcast(tables)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [ngram_codes(t.as_py() or "") for t in batch.column(2)]
-            sums = [float(shared.value[c].sum(dtype=np.float64)) for c in codes]
+            of_batch = [t.as_py() or "" for t in batch.column(2)]
+            sums = [float(shared.value[half_of(t)][ngram_codes(t)].sum(dtype=np.float64)) for t in of_batch]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(map(len, codes), pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "lang", "_chars", "_loss"]
+                [batch.column(0), batch.column(1), pa.array(map(len, of_batch), pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "lang", "_chars", "_loss"]
             )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
@@ -108,10 +116,10 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     the median perplexity and is kept; without trusted texts, all are kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    counted = ngram_counts(documents.join(ids, "doc_id", "left_semi")).toPandas()  # at most SYMBOLS ** ORDER rows
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    counted = ngram_counts(documents.join(ids, "doc_id", "left_semi")).toPandas()  # at most 2 * SYMBOLS ** ORDER rows
+    counts = np.zeros(2 * SYMBOLS**ORDER, np.int64)
     counts[counted["code"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    scored = written(losses(documents, kneser_ney(counts)), "quality-losses")
+    scored = written(losses(documents, [kneser_ney(half) for half in reversed(np.split(counts, 2))]), "quality-losses")
 
     trusted = scored.join(ids, "doc_id", "left_semi").where("_chars > 0").withColumn("mean", F.expr("_loss / _chars"))
     both = trusted.withColumn("of", F.explode(F.array(F.struct(F.col("lang").alias("lang"), F.lit(False).alias("every")), F.struct(F.lit(None).cast("string").alias("lang"), F.lit(True).alias("every")))))
