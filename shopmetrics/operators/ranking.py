@@ -52,4 +52,4 @@ def page(df: DataFrame, order: list[Column], offset: int, size: int, rank_col: s
         ranked = global_rank(df, order, rank_col)
         return ranked.where(F.col(rank_col).between(offset + 1, offset + size))
     top = df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(offset))

@@ -1,4 +1,4 @@
-"""Dashboard panels: totals, the hourly chart and the metric tiles."""
+"""Dashboard panels: totals, the hourly panel and the metric tiles."""
 
 from __future__ import annotations
 

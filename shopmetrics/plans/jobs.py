@@ -146,9 +146,9 @@ def scan_day(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFr
 
 
 def seed_sink(spark: SparkSession, data_dir: str, out: str) -> str:
-    """Copy the stored facts (``dau_history``) into a day-partitioned sink at ``out``."""
+    """Copy the stored facts (``dau_history``) into a day-partitioned sink at ``out``, unless there is one already."""
     history = read_table(spark, data_dir, "dau_history")
-    history.select(*FACT_COLUMNS).hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(out)
+    history.select(*FACT_COLUMNS).hint("rebalance", "dt").write.mode("ignore").partitionBy("dt").parquet(out)
     return out
 
 
