@@ -4,7 +4,7 @@ Logs are parsed once with a typed schema (``common`` and ``page`` as
 structs of text members, ``start`` and ``ts`` as raw text).  The parser is
 strict: single quotes and ``NaN``-style numbers make a record unparseable,
 as they would in any JSON reader, and anything that is not an object
-(arrays, ``null``, junk, truncated text) is flagged through the
+(arrays, ``null``, junk, truncated text, text after the object) is flagged through the
 corrupt-record column.
 
 A record is also flagged when ``common`` or ``page`` is present but not an
@@ -54,14 +54,27 @@ _MEMBER_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
+def single_value(text: Column) -> Column:
+    """``text`` if it is one JSON value with nothing after it, else null.
+
+    The JSON parser stops after the first object.  So the text is put in
+    brackets, where it must be the only element, and the first of two when one
+    more follows.  A text that closes the brackets itself gives the same number
+    both times.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone & followed, text)
+
+
 def typed(value: Column) -> Column:
     """The log with ``common`` and ``page`` as structs, plus the corrupt-record marker."""
-    return F.from_json(value, TYPED_SCHEMA, STRICT_JSON)
+    return F.from_json(single_value(value), TYPED_SCHEMA, STRICT_JSON)
 
 
 def envelope(value: Column) -> Column:
     """Top-level members as raw JSON text, plus the corrupt-record marker."""
-    return F.from_json(value, ENVELOPE_SCHEMA, STRICT_JSON)
+    return F.from_json(single_value(value), ENVELOPE_SCHEMA, STRICT_JSON)
 
 
 def is_object(env: Column) -> Column:

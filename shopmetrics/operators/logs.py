@@ -28,6 +28,8 @@ LAUNCH_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
 
 # A launch may be stamped at most this long after the record arrived.
 MAX_CLOCK_SKEW_MS = 3_600_000
+# 0001-01-01: an earlier time has no calendar day.
+FIRST_DAY_MS = -62_135_596_800_000
 
 
 def _once(*fields: Column) -> Column:
@@ -78,7 +80,7 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
         F.when(~obj, "bad_json")
         .when(~start, None)
         .when(mid.isNull() | (mid == ""), "no_mid")
-        .when(F.col("ts").isNull(), "no_ts")
+        .when(F.col("ts").isNull() | (F.col("ts") < FIRST_DAY_MS), "no_ts")
         .when(F.col("ts") > F.unix_millis("timestamp") + MAX_CLOCK_SKEW_MS, "future_ts")
     )
     return members.select(
@@ -133,8 +135,8 @@ def log_rejects(records: DataFrame) -> DataFrame:
 
 
 def with_launch_times(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Add dt, hr and mi of ``ts`` in zone ``tz`` to parsed records."""
-    local = TM.local_millis(F.col("ts"), tz)
+    """Add dt, hr and mi of ``ts`` in zone ``tz`` to parsed records; rejected ones, whose ``ts`` can be any number, have none."""
+    local = TM.local_millis(F.when(F.col("reason").isNull() & (F.col("route") == "start"), F.col("ts")), tz)
     return parsed.select(
         "*",
         TM.day_string(local).alias("dt"),

@@ -1,68 +1,44 @@
 """Streaming collector: route each arriving log to its topic folder, the
 arrival-day archive or the quarantine, continuously and restartably.
 
-Identical re-deliveries of a record are dropped by a dedup on the record key
-bounded by arrival time.  Each micro-batch is written by ``foreachBatch``
-with the batch layout (``routed`` by destination: the two topic folders and
-the quarantine; ``archive`` texts by arrival day), into folders named after
-the batch id with overwrite mode, so a batch re-run after a failure
-replaces its own output instead of adding to it.
+Each record is stored once, however late it is read (see ``deliveries``).
+``routed`` holds the records by arrival day and destination: the two topic
+folders and the quarantine.  ``archive`` holds the texts by arrival day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmetrics.functions import time as TM
 from shopmetrics.operators import logs as L
-from shopmetrics.streaming.counts import REDELIVERY_WINDOW
+from shopmetrics.streaming import deliveries as D
 
 
 def routed_stream(records: DataFrame) -> DataFrame:
-    """Each delivered record once, with route, reason, arrival day and text."""
-    parsed = L.parse_records(records, keep_value=True)
-    once = parsed.withWatermark("timestamp", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-    return once.select(
-        "topic",
-        "partition",
-        "offset",
-        "route",
-        "reason",
-        TM.utc_day_of_timestamp(F.col("timestamp")).alias("ingest_dt"),
-        "value",
-    )
-
-
-def _write_batch(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        L.with_destination(batch).write.mode("overwrite").partitionBy("dest").parquet(f"{out}/routed/{part}")
-        written = batch.sparkSession.read.schema(L.ROUTED_SCHEMA).parquet(f"{out}/routed/{part}")
-        written.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt").write.mode("overwrite").partitionBy(
-            "ingest_dt"
-        ).text(f"{out}/archive/{part}")
-
-    return write
+    """Every delivery in the at-rest layout, with its arrival day and text."""
+    return L.with_destination(L.with_ingest_day(L.parse_records(records, keep_value=True)))
 
 
 def start_collector(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the collector; outputs land under ``out/routed`` and ``out/archive``."""
+
+    def archive(stored: DataFrame, batch_id: int) -> None:
+        kept = stored.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt")
+        D.replace_batch(kept, batch_id, ["ingest_dt"]).text(f"{out}/archive")
+
+    D.create_table(records.sparkSession, f"{out}/routed", L.ROUTED_SCHEMA)
     return (
         routed_stream(records)
-        .writeStream.foreachBatch(_write_batch(out))
+        .writeStream.foreachBatch(D.store_new(f"{out}/routed", L.ROUTED_SCHEMA, ["ingest_dt", "dest"], archive))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "3 seconds"}))
         .start()
     )
 
 
-
-
-def read_routes(spark, out: str) -> DataFrame:
+def read_routes(spark: SparkSession, out: str) -> DataFrame:
     """Route and arrival day of every record the collector has written."""
-    routed = spark.read.schema(L.ROUTED_SCHEMA + ", batch bigint").parquet(f"{out}/routed")
+    routed = D.read_table(spark, f"{out}/routed", L.ROUTED_SCHEMA)
     return routed.select("topic", "partition", "offset", L.route_of_destination(F.col("dest")).alias("route"), "ingest_dt")

@@ -32,6 +32,15 @@ CASES = [
     ("{}", "event", None, None, None),
     ("{'common':{'mid':'m'},'start':{},'ts':1}", "reject", "bad_json", None, None),
     ('{"common":{"mid":"m"},"start":{},"ts":1', "reject", "bad_json", None, None),
+    ('{"start":{}} trailing', "reject", "bad_json", None, None),
+    ('{"a":1}{"b":2}', "reject", "bad_json", None, None),
+    ('{"start":{}}]', "reject", "bad_json", None, None),
+    ('{"a":1},{"b":2}', "reject", "bad_json", None, None),
+    ('{"a":1},{"b":2}]', "reject", "bad_json", None, None),
+    ('{"a":1}],[{"b":2}', "reject", "bad_json", None, None),
+    ('{"common":{"mid":"m"},"start":{},"ts":9223372036854775807}', "start", "future_ts", "m", 2**63 - 1),
+    ('{"common":{"mid":"m"},"start":{},"ts":-9223372036854775807}', "start", "no_ts", "m", 1 - 2**63),
+    ('{"common":{"mid":"m"},"start":{},"ts":-100000000000000000}', "start", "no_ts", "m", -(10**17)),
     ("[]", "reject", "bad_json", None, None),
     ("null", "reject", "bad_json", None, None),
     ("", "reject", "bad_json", None, None),
@@ -48,6 +57,15 @@ def test_odd_texts_route_and_parse(spark):
     assert got == [tuple(c[1:]) for c in CASES]
 
 
+def test_launches_with_odd_texts_have_days(spark):
+    rows = [("t", 0, i, None, value, ARRIVAL) for i, (value, *_rest) in enumerate(CASES)]
+    records = spark.createDataFrame(rows, SCHEMAS["log_records"])
+    valid = sum(route == "start" and reason is None for _, route, reason, *_ in CASES)
+    assert sum(r.dt.startswith(("1970", "1969")) for r in L.launches(records).collect()) == valid
+    times = L.with_launch_times(L.parse_records(records)).collect()
+    assert sum(r.dt is not None for r in times) == valid
+
+
 def test_text_is_kept_exactly(spark):
     value = '{"common":{"mid":"m","md":"Lumo Ｘ3 Pro","ba":"é\\u00e9"},"start":{},"ts":1}'
     recs = spark.createDataFrame([("t", 0, 0, None, value, ARRIVAL)], SCHEMAS["log_records"])

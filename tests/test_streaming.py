@@ -123,6 +123,21 @@ def test_collector_routes_each_record_once(spark):
     assert spark.read.text(f"{out}/archive").count() == 11
 
 
+def test_records_read_hours_late_are_kept(spark):
+    """Made-up launches of a partition that is read four hours behind another, then everything once more."""
+    feed = Feed(spark)
+    root, schema = feed.root, SCHEMAS["log_records"]
+    late = dt.datetime(2021, 4, 7, 8, tzinfo=dt.timezone.utc)
+    ahead = [("app-log", 0, i, None, LF._log(f"a{i}", "u", LF.ms(7, 7, i)), late + dt.timedelta(hours=4)) for i in range(2)]
+    behind = [("app-log", 1, i, None, LF._log(f"b{i}", "u", LF.ms(7, 7, i)), late) for i in range(2)]
+    for rows in (ahead[:1], ahead[1:], behind[:1], behind[1:], ahead + behind):
+        feed.offer(spark.createDataFrame(rows, schema))
+        SC.start_collector(log_file_stream(spark, feed.landing), f"{root}/out", f"{root}/ck", {"availableNow": True}).awaitTermination()
+        SN.start_launch_keys(log_file_stream(spark, feed.landing), f"{root}/keys", f"{root}/kck", {"availableNow": True}).awaitTermination()
+    assert sorted((r.partition, r.offset) for r in SC.read_routes(spark, f"{root}/out").collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert [tuple(r) for r in SN.launch_counts(spark, f"{root}/keys").collect()] == [("2021-04-07", 4)]
+
+
 def test_live_counters_match_batch(spark):
     feed = Feed(spark)
     root = feed.root
@@ -131,9 +146,7 @@ def test_live_counters_match_batch(spark):
     feed.offer(LF.records(spark, {3}))
     keys = SN.start_launch_keys(log_file_stream(spark, feed.landing), f"{root}/keys", f"{root}/kck", {"availableNow": True})
     keys.awaitTermination()
-    counter = SN.start_launch_counter(spark, f"{root}/keys", f"{root}/counts", f"{root}/cck", {"availableNow": True})
-    counter.awaitTermination()
-    got = {r.dt: r.launches for r in SN.latest_counts(spark, f"{root}/counts", "dt string, launches bigint").collect()}
+    got = {r.dt: r.launches for r in SN.launch_counts(spark, f"{root}/keys").collect()}
     assert got == {"2021-04-07": 4, "2021-04-08": 4}
     _drain_facts(spark, feed, f"{root}/sink", f"{root}/ck")
     hourly = SN.start_hourly_counter(spark, f"{root}/sink", f"{root}/hourly", f"{root}/hck", {"availableNow": True})
