@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from shopmetrics.llm.components import components
 from shopmetrics.llm.tables import read_documents, texts, written
 
-#: A shingle is frequent when it makes up more than this share of all, so there are at most 2**18 such.
+#: Shingles are counted in so many buckets, by hash.
+BUCKETS = 1 << 20
+#: The shingles of a bucket are frequent when they make up more than this share of all.
 FREQUENT_SHARE = 2.0**-18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,12 +55,10 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def index_entries(hashes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
-    """The entries of a set. ``frequent``: sorted low halves of the hashes of frequent shingles."""
+    """The entries of a set. ``frequent`` tells for each bucket whether its shingles are frequent."""
     n = len(hashes)
     needed = n - -(-percent * n // 100) + 1
-    low = hashes.astype(np.uint32)
-    at = np.searchsorted(frequent, low)
-    is_frequent = (frequent[np.minimum(at, len(frequent) - 1)] == low) if len(frequent) else np.zeros(n, bool)
+    is_frequent = frequent[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
     rare = hashes[~is_frequent][:needed]
     if len(rare) == needed or n == 1:  # a single shingle has no partner but equal sets
         return rare
@@ -77,23 +77,33 @@ def index_entries(hashes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     return np.unique(np.concatenate(out))
 
 
-def _shingle_counts(docs: DataFrame, words: int) -> DataFrame:
+def frequent_buckets(docs: DataFrame, words: int) -> np.ndarray:
+    """For each bucket of shingles, whether it has more than ``FREQUENT_SHARE`` of all."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                low = [shingle_hashes(t.as_py(), words).astype(np.uint32) for t in batch.column(1).slice(at, 500)]
-                h, n = np.unique(np.concatenate(low), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int32)), pa.array(n.astype(np.int32))], ["h", "n"])
+                found = np.concatenate([shingle_hashes(t.as_py(), words) for t in batch.column(1).slice(at, 500)])
+                total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
 
-    return docs.mapInArrow(count, "h int, n int").groupBy("h").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # at most BUCKETS rows
+    n = np.zeros(BUCKETS, np.int64)
+    n[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return n > max(1.0, n.sum() * FREQUENT_SHARE)
 
 
 def _entries(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``entry, id, size``; and with a null entry one row per document, with its ``doc_id``."""
+    """``entry, id, size``; and with a null entry one row per document, with its ``doc_id``.
+
+    Each task gives the entries of equal sets once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "entry", "id", "size"]
+        names, indexed = ["doc_id", "entry", "id", "size"], set()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
@@ -101,7 +111,10 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
                 ids, sizes = np.array([set_id(s) for s in sets], np.int64), np.array([len(s) for s in sets], np.int64)
                 none = pa.nulls(len(sets), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), none, pa.array(ids), pa.array(sizes)], names)
-                found = [index_entries(s, percent, shared.value) if len(s) else s for s in sets]
+                found = []
+                for s, key in zip(sets, ids.tolist()):
+                    found.append(index_entries(s, percent, shared.value) if len(s) and key not in indexed else s[:0])
+                    indexed.add(key)
                 lengths = [len(f) for f in found]
                 entries = pa.array(np.concatenate(found).view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(entries), pa.int64()), entries, pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths))], names)
@@ -110,21 +123,27 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, compared in full."""
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, compared in full.
+
+    Each task gives equal sets once, should rows repeat.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in batches:
             for at in range(0, len(batch), 100):
-                part = [shingle_hashes(t.as_py(), words) for t in batch.column("text").slice(at, 100)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in part], pa.int64()), pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))], ["id", "hashes"])
+                part = {set_id(s): s for s in (shingle_hashes(t.as_py(), words) for t in batch.column("text").slice(at, 100))}
+                part = {key: s for key, s in part.items() if key not in given}
+                given.update(part)
+                yield pa.RecordBatch.from_arrays([pa.array(part.keys(), pa.int64()), pa.array([s.view(np.int64) for s in part.values()], pa.list_(pa.int64()))], ["id", "hashes"])
 
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     one_each = members.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    held = docs.join(one_each, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes array<long>").dropDuplicates(["id"])
+    held = docs.join(one_each, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes array<long>")
     held = written(held, "shingle-sets")
     both = pairs.join(held.toDF("b", "hb"), "b").join(held.toDF("a", "ha"), "a")
     common = both.select("a", "b", F.size(F.array_intersect("ha", "hb")).alias("i"), (F.size("ha") + F.size("hb")).alias("n"))
-    return common.where(f"100L * i >= {percent}L * (n - i)").select("a", "b")
+    return common.where(f"100L * i >= {percent}L * (n - i)").select("a", "b").distinct()
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -137,15 +156,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     null ``doc_id`` get the component of an equal text, if there is one.
     """
     docs = texts(documents)
-    counts = written(_shingle_counts(docs, words), "shingle-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") > max(1.0, total * FREQUENT_SHARE)).select("h").toPandas()["h"].to_numpy(np.int32)
-    found = written(_entries(docs, words, percent, np.sort(frequent.view(np.uint32))), "shingle-entries")
+    found = written(_entries(docs, words, percent, frequent_buckets(docs, words)), "shingle-entries")
     members = found.where("entry is null").select("doc_id", "id", "size")
-    entries = found.where("entry is not null").select("entry", "id", "size").distinct()
+    entries = found.where("entry is not null").select("entry", "id", "size")
 
     first = entries.groupBy("entry").agg(F.min(F.struct("id", "size")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    met = written(entries.join(first.select("entry", "first"), "entry"), "shingle-meetings")
+    met = written(entries.join(first.select("entry", "first"), "entry").distinct(), "shingle-meetings")
     alike = f"100 * least(size, other) >= {percent} * greatest(size, other)"
     pairs = met.select(F.col("first.id").alias("a"), F.col("id").alias("b"), "size", F.col("first.size").alias("other")).where(f"a < b and {alike}")
     links = written(_verified(written(pairs.select("a", "b").distinct(), "shingle-pairs"), docs, members, words, percent), "shingle-links")
