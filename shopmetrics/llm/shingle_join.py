@@ -139,9 +139,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int,
 
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     one_each = members.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    one_each = written(one_each, "shingle-compared")  # Spark knows its size then, and broadcasts it if small
     held = docs.join(one_each, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes array<long>")
     held = written(held, "shingle-sets")
-    both = pairs.join(held.toDF("b", "hb"), "b").join(held.toDF("a", "ha"), "a")
+    both = pairs.join(held.toDF("b", "hb"), "b").join(held.toDF("a", "ha").join(pairs.select("a"), "a", "left_semi"), "a")
     common = both.select("a", "b", F.size(F.array_intersect("ha", "hb")).alias("i"), (F.size("ha") + F.size("hb")).alias("n"))
     return common.where(f"100L * i >= {percent}L * (n - i)").select("a", "b").distinct()
 
