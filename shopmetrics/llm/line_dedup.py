@@ -3,8 +3,8 @@
 Two lines within ``k`` edits share at least one of ``k + 1`` segments of the
 shorter one, as it is, at nearly the same place.  Every distinct line is indexed
 by its segments, and looks up the substrings where those of a line of its own or
-a slightly smaller length could stand.  Lines that meet are compared by banded
-edit distance.
+a slightly smaller length could stand.  Lines that meet must have nearly the same
+number of each of some letters; those that do are compared by banded edit distance.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from shopmetrics.llm.tables import read_documents, texts, written
 MAX_EDITS = 2
 #: Shorter lines count as repeated only when they are equal: a few edits would change all of them.
 MIN_CHARS = 20
+#: Letters that are counted before lines are compared. Any 16 give the same pairs; common ones spare more comparisons.
+LETTERS = "etaoinsrhldcumfp"
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -29,11 +31,29 @@ def _entry(line: Column, length: Column, i: int, start: Column, size: Column) ->
     return F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size))
 
 
+def _letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` stands in a line, modulo 16, packed into one number."""
+    counts = F.lit(0).cast("long")
+    for i, letter in enumerate(LETTERS):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        counts = counts.bitwiseOR(F.shiftleft(n.bitwiseAND(15).cast("long"), 4 * i))
+    return counts
+
+
+def _counts_agree(a: str, b: str, edits: int) -> Column:
+    """An edit changes at most two counts by one each."""
+    apart = F.lit(0).cast("long")
+    for i in range(len(LETTERS)):
+        d = (F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15)).bitwiseAND(15)
+        apart = apart + F.least(d, 16 - d)
+    return apart <= 2 * edits
+
+
 def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """``a, b``: ids of different lines (``id``, ``line``) within ``edits`` edits, the shorter first."""
-    sized = lines.withColumn("n", F.char_length("line")).where(f"n >= {MIN_CHARS}")
+    sized = lines.withColumn("n", F.char_length("line")).where(f"n >= {MIN_CHARS}").withColumn("letters", _letter_counts(F.col("line")))
     own = [_entry(F.col("line"), F.col("n"), i, *_segment(F.col("n"), i, edits)) for i in range(edits + 1)]
-    index = sized.select("id", F.explode(F.array(*own)).alias("entry"))
+    index = sized.select("id", "letters", F.explode(F.array(*own)).alias("entry"))
     tried = []
     for less in range(edits + 1):
         shorter = F.col("n") - less
@@ -43,8 +63,9 @@ def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
                 at = start + shift
                 tried.append(F.when((at >= 0) & (at + size <= F.col("n")), _entry(F.col("line"), shorter, i, at, size)))
-    probes = sized.select(F.col("id").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(*tried)))).alias("entry"))
-    met = written(index.join(probes, "entry").where("id != other").select("id", "other").distinct(), "line-meetings")
+    probes = sized.select(F.col("id").alias("other"), F.col("letters").alias("others"), F.explode(F.array_distinct(F.array_compact(F.array(*tried)))).alias("entry"))
+    same = (index["entry"] == probes["entry"]) & (F.col("id") != F.col("other")) & _counts_agree("letters", "others", edits)
+    met = written(index.join(probes, same).select("id", "other").distinct(), "line-meetings")
     left, right = lines.toDF("id", "x"), lines.toDF("other", "y")
     return met.join(left, "id").join(right, "other").where(F.levenshtein("x", "y", edits) >= 0).select(F.col("id").alias("a"), F.col("other").alias("b"))
 
