@@ -9,6 +9,8 @@ longer: it goes on until every possible set of differences leaves an entry whole
 
 Documents that meet at an entry are compared with the first one there.  Those
 that this leaves in different groups are then compared with each other.
+Each set has a short string of parities, which tells most pairs apart at once;
+only the sets of the other pairs are compared in full.
 """
 
 from __future__ import annotations
@@ -54,6 +56,21 @@ def set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
+def parities(hashes: np.ndarray) -> bytes:
+    """One or two bits for each hash: whether an odd number of them has this remainder."""
+    bits = max(8, 1 << len(hashes).bit_length())
+    counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many hashes are in only one of two sets, by their ``parities``."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def index_entries(hashes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """The entries of a set. ``frequent`` tells for each bucket whether its shingles are frequent."""
     n = len(hashes)
@@ -98,28 +115,44 @@ def frequent_buckets(docs: DataFrame, words: int) -> np.ndarray:
 def _entries(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """``entry, id, size``; and with a null entry one row per document, with its ``doc_id``.
 
-    Each task gives the entries of equal sets once.
+    Each task gives the entries and ``parities`` of equal sets once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, indexed = ["doc_id", "entry", "id", "size"], set()
+        names, indexed = ["doc_id", "entry", "id", "size", "parities"], set()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 sets = [shingle_hashes(t.as_py(), words) for t in part.column(1)]
                 ids, sizes = np.array([set_id(s) for s in sets], np.int64), np.array([len(s) for s in sets], np.int64)
-                none = pa.nulls(len(sets), pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), none, pa.array(ids), pa.array(sizes)], names)
-                found = []
+                found, odd = [], []
                 for s, key in zip(sets, ids.tolist()):
-                    found.append(index_entries(s, percent, shared.value) if len(s) and key not in indexed else s[:0])
+                    new = len(s) > 0 and key not in indexed
+                    found.append(index_entries(s, percent, shared.value) if new else s[:0])
+                    odd.append(parities(s) if new else None)
                     indexed.add(key)
+                none = pa.nulls(len(sets), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), none, pa.array(ids), pa.array(sizes), pa.array(odd, pa.binary())], names)
                 lengths = [len(f) for f in found]
                 entries = pa.array(np.concatenate(found).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(entries), pa.int64()), entries, pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths))], names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(entries), pa.int64()), entries, pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths)), pa.nulls(len(entries), pa.binary())], names)
+
+    return docs.mapInArrow(index, "doc_id long, entry long, id long, size long, parities binary")
+
+
+def _maybe_alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those whose parities differ too much for similar sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([least_difference(x.as_py(), y.as_py()) for x, y in zip(batch["pa"], batch["pb"])], np.int64)
+            near = apart * (100 + percent) <= batch["n"].to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    return docs.mapInArrow(index, "doc_id long, entry long, id long, size long")
+    each = members.where("parities is not null").dropDuplicates(["id"])
+    both = pairs.join(each.selectExpr("id as b", "size as nb", "parities as pb"), "b").join(each.selectExpr("id as a", "size as na", "parities as pa"), "a")
+    return both.selectExpr("a", "b", "na + nb as n", "pa", "pb").mapInArrow(compare, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -158,14 +191,14 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     docs = texts(documents)
     found = written(_entries(docs, words, percent, frequent_buckets(docs, words)), "shingle-entries")
-    members = found.where("entry is null").select("doc_id", "id", "size")
+    members = found.where("entry is null").select("doc_id", "id", "size", "parities")
     entries = found.where("entry is not null").select("entry", "id", "size")
 
     first = entries.groupBy("entry").agg(F.min(F.struct("id", "size")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     met = written(entries.join(first.select("entry", "first"), "entry").distinct(), "shingle-meetings")
     alike = f"100 * least(size, other) >= {percent} * greatest(size, other)"
     pairs = met.select(F.col("first.id").alias("a"), F.col("id").alias("b"), "size", F.col("first.size").alias("other")).where(f"a < b and {alike}")
-    links = written(_verified(written(pairs.select("a", "b").distinct(), "shingle-pairs"), docs, members, words, percent), "shingle-links")
+    links = written(_verified(written(_maybe_alike(pairs.select("a", "b").distinct(), members, percent), "shingle-pairs"), docs, members, words, percent), "shingle-links")
 
     groups = components(links)
     placed = met.select("entry", "id", "size").join(groups, F.col("id") == F.col("node"), "left").select("entry", "id", "size", F.coalesce("component", "id").alias("of"))
@@ -173,7 +206,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     apart = written(placed.join(mixed, "entry"), "shingle-apart")
     other = apart.select("entry", F.col("id").alias("b"), F.col("size").alias("other"), F.col("of").alias("of_b"))
     pairs = apart.withColumnRenamed("id", "a").join(other, "entry").where(f"a < b and of != of_b and {alike}").select("a", "b").distinct()
-    pairs = written(pairs, "shingle-pairs")
+    pairs = written(_maybe_alike(pairs, members, percent), "shingle-pairs")
     links = written(links.union(_verified(pairs, docs, members, words, percent)), "shingle-links")
 
     groups = components(links)
