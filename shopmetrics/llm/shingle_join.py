@@ -56,9 +56,9 @@ def set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def parities(hashes: np.ndarray) -> bytes:
-    """One or two bits for each hash: whether an odd number of them has this remainder."""
-    bits = max(8, 1 << len(hashes).bit_length())
+def parities(hashes: np.ndarray, bits: int | None = None) -> bytes:
+    """For each remainder of a division by ``bits``, whether an odd number of hashes has it. By default, one or two bits for each hash."""
+    bits = bits or max(8, 1 << len(hashes).bit_length())
     counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -120,25 +120,26 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, indexed = ["doc_id", "entry", "id", "size", "parities"], set()
+        names, indexed = ["doc_id", "entry", "id", "size", "parities", "brief"], set()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 sets = [shingle_hashes(t.as_py(), words) for t in part.column(1)]
                 ids, sizes = np.array([set_id(s) for s in sets], np.int64), np.array([len(s) for s in sets], np.int64)
-                found, odd = [], []
+                found, odd, brief = [], [], []
                 for s, key in zip(sets, ids.tolist()):
                     new = len(s) > 0 and key not in indexed
                     found.append(index_entries(s, percent, shared.value) if new else s[:0])
                     odd.append(parities(s) if new else None)
+                    brief.append(np.frombuffer(parities(s, 256), np.int64) if new else None)
                     indexed.add(key)
                 none = pa.nulls(len(sets), pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), none, pa.array(ids), pa.array(sizes), pa.array(odd, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), none, pa.array(ids), pa.array(sizes), pa.array(odd, pa.binary()), pa.array(brief, pa.list_(pa.int64()))], names)
                 lengths = [len(f) for f in found]
                 entries = pa.array(np.concatenate(found).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(entries), pa.int64()), entries, pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths)), pa.nulls(len(entries), pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(entries), pa.int64()), entries, pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths)), pa.nulls(len(entries), pa.binary()), pa.nulls(len(entries), pa.list_(pa.int64()))], names)
 
-    return docs.mapInArrow(index, "doc_id long, entry long, id long, size long, parities binary")
+    return docs.mapInArrow(index, "doc_id long, entry long, id long, size long, parities binary, brief array<long>")
 
 
 def _maybe_alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -191,7 +192,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     docs = texts(documents)
     found = written(_entries(docs, words, percent, frequent_buckets(docs, words)), "shingle-entries")
-    members = found.where("entry is null").select("doc_id", "id", "size", "parities")
+    members = found.where("entry is null").select("doc_id", "id", "size", "parities", "brief")
     entries = found.where("entry is not null").select("entry", "id", "size")
 
     first = entries.groupBy("entry").agg(F.min(F.struct("id", "size")).alias("first"), F.max("id").alias("last")).where("first.id < last")
@@ -203,9 +204,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     groups = components(links)
     placed = met.select("entry", "id", "size").join(groups, F.col("id") == F.col("node"), "left").select("entry", "id", "size", F.coalesce("component", "id").alias("of"))
     mixed = placed.groupBy("entry").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x < y").select("entry")
-    apart = written(placed.join(mixed, "entry"), "shingle-apart")
-    other = apart.select("entry", F.col("id").alias("b"), F.col("size").alias("other"), F.col("of").alias("of_b"))
-    pairs = apart.withColumnRenamed("id", "a").join(other, "entry").where(f"a < b and of != of_b and {alike}").select("a", "b").distinct()
+    brief = members.where("brief is not null").dropDuplicates(["id"]).select("id", "brief")
+    apart = written(placed.join(mixed, "entry").join(brief, "id").select("entry", "id", "size", "of", "brief"), "shingle-apart")
+    # The join itself leaves out most pairs, so that a large entry does not give all of its pairs.
+    differ = " + ".join(f"bit_count(brief[{i}] ^ brief_b[{i}])" for i in range(4))
+    close = f"({differ}) * {100 + percent} <= (size + other) * {100 - percent}"
+    other = apart.toDF("entry", "b", "other", "of_b", "brief_b")
+    pairs = apart.withColumnRenamed("id", "a").join(other, "entry").where(f"a < b and of != of_b and {alike} and {close}").select("a", "b").distinct()
     pairs = written(_maybe_alike(pairs, members, percent), "shingle-pairs")
     links = written(links.union(_verified(pairs, docs, members, words, percent)), "shingle-links")
 
