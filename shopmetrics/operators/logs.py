@@ -16,6 +16,8 @@ write every text exactly once, carries the text through its deduplication.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,6 +147,17 @@ def with_launch_times(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def arrived_for(records: DataFrame, day: str) -> DataFrame:
+    """Records that can hold valid launches of the UTC day ``day`` or later.
+
+    Only those that arrived too early before it are left out; the condition
+    reaches the scan, so that they are not parsed.
+    """
+    start = datetime.datetime.fromisoformat(day).replace(tzinfo=datetime.timezone.utc)
+    earliest = start - datetime.timedelta(milliseconds=MAX_CLOCK_SKEW_MS)
+    return records.where(F.col("timestamp").isNull() | (F.col("timestamp") >= F.lit(earliest)))
+
+
 def launches(records: DataFrame, tz: str = "UTC", keep_arrival: bool = False) -> DataFrame:
     """Valid launches with device, user, area, channel, version and time parts.
 

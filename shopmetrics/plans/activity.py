@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmetrics.functions import time as TM
 from shopmetrics.operators import activity as A
 from shopmetrics.operators import logs as L
 from shopmetrics.plans.logs import LAUNCHES_SQL
@@ -16,6 +17,11 @@ def launches(spark: SparkSession, data_dir: str, tz: str = "UTC", keep_arrival:
     return L.launches(read_log_records(spark, data_dir), tz, keep_arrival=keep_arrival)
 
 
+def launches_from(spark: SparkSession, data_dir: str, d: str) -> DataFrame:
+    """All launches of day ``d`` and later, and some earlier ones."""
+    return L.launches(L.arrived_for(read_log_records(spark, data_dir), TM.check_date(d)))
+
+
 def first_launch(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Each device's first launch of each day: the daily-active fact."""
     return A.first_launch(launches(spark, data_dir, tz))
@@ -23,7 +29,7 @@ def first_launch(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFra
 
 def dau_total(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices on one day."""
-    return A.dau_total(launches(spark, data_dir), d)
+    return A.dau_total(launches_from(spark, data_dir, d), d)
 
 
 def dau_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_vs_yesterday(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Sparse hourly first-launch counts of a day and the day before."""
-    return A.hourly_vs_yesterday(A.dau_by_hour(launches(spark, data_dir)), d)
+    return A.hourly_vs_yesterday(A.dau_by_hour(launches_from(spark, data_dir, TM.day_before(d))), d)
 
 
 def cumulative_dau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def hourly_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_vs_yesterday(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Dense 24-hour series of hourly active devices, a day against the day before."""
-    return A.dense_hours_vs_yesterday(A.hourly_active(launches(spark, data_dir)), d)
+    return A.dense_hours_vs_yesterday(A.hourly_active(launches_from(spark, data_dir, TM.day_before(d))), d)
 
 
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def launch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY, field: str = "hr", n: int = 24) -> DataFrame:
     """Most frequent values of a fact field on a day."""
-    return A.top_terms(A.first_launch(launches(spark, data_dir)), d, field, n)
+    return A.top_terms(A.first_launch(launches_from(spark, data_dir, d)), d, field, n)
 
 
 def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions import time as TM
 from shopmetrics.operators import activity as A
 from shopmetrics.operators import logs as L
-from shopmetrics.plans.jobs import fact_table
+from shopmetrics.plans.jobs import write_days
 from shopmetrics.plans.logs import LAUNCHES_SQL
 from shopmetrics.session import shared_dir
 from shopmetrics.sources.tables import read_fact_table, read_log_records, read_table
@@ -46,8 +46,8 @@ def dashboard_totals(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -
 def dashboard_hourly(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Dense 24-hour first-launch counts of a day and the day before, from the fact table."""
     d = TM.check_date(d)
-    facts = read_fact_table(spark, fact_table(spark, data_dir))
-    two_days = facts.where(F.col("dt").isin(d, TM.day_before(d)))
+    days = [d, TM.day_before(d)]
+    two_days = read_fact_table(spark, write_days(spark, data_dir, days)).where(F.col("dt").isin(days))
     by_hour = two_days.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("value"))
     return A.dense_hours_vs_yesterday(by_hour, d)
 

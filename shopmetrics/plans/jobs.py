@@ -20,7 +20,7 @@ from shopmetrics.operators import facts as FT
 from shopmetrics.operators import logs as L
 from shopmetrics.operators import offsets as OF
 from shopmetrics.plans.logs import LAUNCHES_SQL, RECORDS_SQL
-from shopmetrics.session import new_run_dir, run_scope, shared_dir
+from shopmetrics.session import new_run_dir, shared_dir
 from shopmetrics.sources.tables import FACT_COLUMNS, SCHEMAS, read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
@@ -110,17 +110,12 @@ def build_fact_table(spark: SparkSession, data_dir: str, out: str, tz: str = "UT
     return FT.write_facts(A.first_launch(launches), f"{out}/facts")
 
 
-_FACT_TABLES: dict[tuple[str, str, str], str] = {}
-
-
-def fact_table(spark: SparkSession, data_dir: str, tz: str = "UTC") -> str:
-    """Path of the fact table built from ``data_dir`` in this application, building it once."""
-    key = (run_scope(spark), data_dir, tz)
-    if key not in _FACT_TABLES:
-        out = new_run_dir(spark, "dau")
-        build_fact_table(spark, data_dir, out, tz)
-        _FACT_TABLES[key] = f"{out}/facts"
-    return _FACT_TABLES[key]
+def write_days(spark: SparkSession, data_dir: str, days: list[str]) -> str:
+    """Write the facts of some UTC days from the logs as they are now; returns the table's path."""
+    path = f"{new_run_dir(spark, 'days')}/facts"
+    records = L.arrived_for(_records(spark, data_dir), min(days))
+    FT.write_facts(A.first_launch(L.launches(records).where(F.col("dt").isin(days))), path)
+    return path
 
 
 def batch_dau_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -142,7 +137,7 @@ def scan_day(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFr
     from shopmetrics.functions.time import check_date
 
     d = check_date(d)
-    return read_fact_table(spark, fact_table(spark, data_dir)).where(F.col("dt") == d)
+    return read_fact_table(spark, write_days(spark, data_dir, [d])).where(F.col("dt") == d)
 
 
 def seed_sink(spark: SparkSession, data_dir: str, out: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from shopmetrics.operators.ranking import page
 from shopmetrics.plans import jobs
+from tests import logs_fixture
 
 
 def test_second_append_adds_nothing(spark, sf001, tmp_path):
@@ -12,6 +13,15 @@ def test_second_append_adds_nothing(spark, sf001, tmp_path):
     assert jobs.incremental_dau_append(spark, sf001, out=out).count() == 0
 
 
+def test_new_launches_show_up_in_the_next_scan_of_a_day(spark, tmp_path):
+    source, table = str(tmp_path / "logs"), str(tmp_path / "logs" / "log_records.parquet")
+    logs_fixture.records(spark, {1}).write.parquet(table)
+    assert {r.mid for r in jobs.scan_day(spark, source, "2021-04-07").collect()} == {"m1", "m2"}
+    logs_fixture.records(spark, {3}).write.mode("append").parquet(table)
+    assert {r.mid for r in jobs.scan_day(spark, source, "2021-04-07").collect()} == {"m1", "m2", "m5"}
+    assert jobs.scan_day(spark, source, "2021-04-20").count() == 0
+
+
 def test_rank_is_a_long(spark):
     df = spark.range(5)
     assert dict(page(df, [df["id"].asc()], 1, 2).dtypes)["rank"] == "bigint"

@@ -76,6 +76,12 @@ def test_scan_day_prunes_partitions(spark, sf01):
     assert "PartitionFilters: [isnotnull(dt" in plan and "= 2026-06-02)" in plan
 
 
+def test_one_day_panels_push_arrival_times_to_the_scan(spark, sf01):
+    for query in (activity.dau_total, activity.hourly_vs_yesterday, activity.hourly_active_vs_yesterday, activity.top_terms):
+        pushed = [line for line in plan_of(query(spark, sf01)).split("\n") if line.startswith("PushedFilters")]
+        assert any("GreaterThanOrEqual(timestamp" in line for line in pushed)
+
+
 def test_pages_are_top_k(spark, sf01):
     ops = operators(plan_of(search.movie_search(spark, sf01)))
     assert "TakeOrderedAndProject" in ops
