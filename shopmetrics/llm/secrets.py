@@ -25,12 +25,24 @@ class Rule(NamedTuple):
 
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+#: What can stand between two runs of a key in one line: blanks, quotes and escapes of source code, marks of quoted or changed lines.
+_GAP = r"""(?:[\x20\t\r"',;>#*|+]|-(?!-)|\\++[nrt]?+)*+"""
+_GAPS = rf"{_GAP}(?:\n{_GAP})*+"
+#: From the first line of a private key to its last one. Where that is missing, or another block begins before it:
+#: its headers and long runs of base64, the shorter run after them, and whole lines of base64 that follow.
+#: All repeated groups are possessive, so that long keys do not need a deep stack.
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    "(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:(?:{_GAPS}[A-Z][A-Za-z-]*+:[^\r\n\\]*+)*+(?:{_GAPS}[A-Za-z0-9+/=]{{16,}}+)++(?:{_GAP}\n?{_GAP}[A-Za-z0-9+/=]++)?+)?+"
+    rf"(?:{_GAP}\n{_GAP}[A-Za-z0-9+/=]++(?![^\r\n]))*+)"
+)
 #: In the order in which spans with the same start are listed.
 RULES = [
     Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{6,}"),
     Rule("access", "AKIA[A-Z0-9]+", ".{20,}"),
     Rule("hex", "(?<![0-9a-f])[0-9a-f]{24,}", ".*"),
-    Rule("private_key", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", ".*", False),
+    Rule("private_key", _PRIVATE_KEY, "(?s:.*)", False),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", ".*", False),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}", ".*", False),
     Rule("code_token", "gh[opsu]_[A-Za-z0-9]{36,}", ".*", False),
