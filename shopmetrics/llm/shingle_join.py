@@ -11,6 +11,10 @@ Documents that meet at an entry are compared with the first one there.  Those
 that this leaves in different groups are then compared with each other.
 Each set has a short string of parities, which tells most pairs apart at once;
 only the sets of the other pairs are compared in full.
+
+Links lead only to sets of the same group.  Once the groups are known, all sets of
+each are compared with each other, block by block, and only their numbers of links
+leave the tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from shopmetrics.llm.tables import read_documents, texts, written
 BUCKETS = 1 << 20
 #: The shingles of a bucket are frequent when they make up more than this share of all.
 FREQUENT_SHARE = 2.0**-18
+#: A group is compared in blocks of about so many sets, and of about so many shingles at most.
+BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -156,8 +162,8 @@ def _maybe_alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFram
     return both.selectExpr("a", "b", "na + nb as n", "pa", "pb").mapInArrow(compare, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, compared in full.
+def _sets(wanted: DataFrame, docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``id, hashes`` of the sets in ``wanted`` (``id``), and maybe of some others.
 
     Each task gives equal sets once, should rows repeat.
     """
@@ -171,23 +177,85 @@ def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int,
                 given.update(part)
                 yield pa.RecordBatch.from_arrays([pa.array(part.keys(), pa.int64()), pa.array([s.view(np.int64) for s in part.values()], pa.list_(pa.int64()))], ["id", "hashes"])
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     one_each = members.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     one_each = written(one_each, "shingle-compared")  # Spark knows its size then, and broadcasts it if small
-    held = docs.join(one_each, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes array<long>")
-    held = written(held, "shingle-sets")
+    return written(docs.join(one_each, "doc_id", "left_semi").mapInArrow(sets, "id long, hashes array<long>"), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, compared in full."""
+    held = _sets(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), docs, members, words)
     both = pairs.join(held.toDF("b", "hb"), "b").join(held.toDF("a", "ha").join(pairs.select("a"), "a", "left_semi"), "a")
     common = both.select("a", "b", F.size(F.array_intersect("ha", "hb")).alias("i"), (F.size("ha") + F.size("hb")).alias("n"))
     return common.where(f"100L * i >= {percent}L * (n - i)").select("a", "b").distinct()
 
 
+def similar_counts(sets: list[np.ndarray], percent: int, first: int = 0) -> np.ndarray:
+    """To how many of the other ``sets`` each is similar. With ``first``, only pairs of one of the first so many and one of the rest count."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), held[column] > 1
+    row, column = row[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    left, right = (slice(0, first), slice(first, None)) if first else (slice(None), slice(None))
+    common = np.zeros((len(sizes[left]), len(sizes[right])), np.float32)  # exact up to 2 ** 24
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((len(sets), min(4096, int(column[-1]) + 1 - start)), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds[left] @ holds[right].T
+    similar = 100 * common.astype(np.int64) >= percent * (sizes[left][:, None] + sizes[right] - common.astype(np.int64))
+    if first:
+        return np.concatenate([similar.sum(1), similar.sum(0)])
+    np.fill_diagonal(similar, False)
+    return similar.sum(1)
+
+
+def _link_counts(groups: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, n_links``: to how many other sets each set of ``groups`` (``node``, ``component``) is similar."""
+    placed = groups.toDF("id", "of").union(groups.select("component", "component").distinct())
+    placed = written(placed.join(members.select("id", "size").distinct(), "id"), "shingle-groups")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    large = placed.groupBy("of").agg(blocks.alias("blocks")).where("blocks > 1")  # few: each has at least a block of sets
+    dealt = placed.join(F.broadcast(large), "of", "left").selectExpr("id", "of", "coalesce(blocks, 1) as blocks", "cast(pmod(xxhash64(id), coalesce(blocks, 1)) as int) as own")
+    # Every two blocks of a group meet once, and each block meets itself.
+    meetings = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).selectExpr("id", "of", "least(own, other) as x", "greatest(own, other) as y", "own > other as second")
+    held = _sets(placed.select("id"), docs, members, words).dropDuplicates(["id"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            every, first = sets[False] + sets[True], len(ids[False])
+            if now[1] == now[2]:
+                n = similar_counts(every, percent)
+            else:
+                n = similar_counts(every, percent, first) if 0 < first < len(every) else np.zeros(len(every), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(ids[False] + ids[True], pa.int64()), pa.array(n, pa.int64())], ["id", "n"])
+
+        now, ids, sets = None, {}, {}
+        for batch in batches:
+            keys = zip(*(batch[c].to_pylist() for c in ("of", "x", "y")))
+            for key, one, second, hashes in zip(keys, batch["id"].to_pylist(), batch["second"].to_pylist(), batch["hashes"]):
+                if key != now:
+                    if now:
+                        yield counted()
+                    now, ids, sets = key, {False: [], True: []}, {False: [], True: []}
+                ids[second].append(one)
+                sets[second].append(hashes.values.to_numpy())
+        if now:
+            yield counted()
+
+    together = meetings.join(held, "id").repartition("of", "x", "y").sortWithinPartitions("of", "x", "y")
+    return together.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row.
 
     Documents link when their sets of shingles have a Jaccard similarity of at
     least ``percent`` hundredths.  ``component_id`` is the smallest ``doc_id``
-    that links lead to.  ``n_links`` counts the verified links of a document's
-    set to other sets.  A null or empty text links with nothing.  Rows with a
+    that links lead to.  ``n_links`` counts all links of a document's set
+    to other sets.  A null or empty text links with nothing.  Rows with a
     null ``doc_id`` get the component of an equal text, if there is one.
     """
     docs = texts(documents)
@@ -215,7 +283,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     links = written(links.union(_verified(pairs, docs, members, words, percent)), "shingle-links")
 
     groups = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    degree = _link_counts(groups, docs, members, words, percent)
     rows = members.where("size > 0").join(groups.withColumnRenamed("node", "id"), "id", "left").join(degree, "id", "left")
     rows = written(rows.select("doc_id", "size", F.coalesce("component", "id").alias("of"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "shingle-rows")
     smallest = rows.groupBy("of").agg(F.min("doc_id").alias("component_id"))
