@@ -118,7 +118,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.token_of = {i: t for t, i in (model["vocab"] | self.special).items()}
-        self.words: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[str, bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.spelling = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
@@ -141,31 +141,28 @@ class WordTokenizer:
         basic = len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)
         return (self.basic_words if basic else self.any_words).findall(text)
 
-    def _word(self, word: str) -> tuple[bytes, str]:
+    def _word(self, word: str) -> bytes:
         tokens = self.automaton.encode(word.encode().decode("latin-1").translate(self.spelling))
         ids = [self.automaton.ids[t] for t in tokens]
-        known = struct.pack(f"<{len(ids)}I", *ids), " ".join(tokens)
+        known = struct.pack(f"<{len(ids)}I", *ids)
         if len(self.words) < REMEMBERED:
             self.words[word] = known
         return known
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """The ids as little-endian unsigned 32-bit integers, and the labels of their arcs."""
-        ids, labels = [], []
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        ids = []
         for i, part in enumerate(self.specials.split(text) if "<|" in text else [text]):
             if i % 2:
                 ids.append(struct.pack("<I", self.special[part]))
-                labels.append(part)
                 continue
             get, word = self.words.get, self._word
-            known = [get(w) or word(w) for w in self._split(part)]
-            ids += [k[0] for k in known]
-            labels += [k[1] for k in known]
-        return b"".join(ids), " ".join(labels)
+            ids += [get(w) or word(w) for w in self._split(part)]
+        return b"".join(ids)
 
     def decode(self, ids: bytes) -> str:
         """The labels of the arcs that ``ids`` name, with blanks between."""
-        return " ".join([self.token_of[i] for (i,) in struct.iter_unpack("<I", ids)])
+        return " ".join(map(self.token_of.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
 
 
 @lru_cache(maxsize=2)
@@ -184,7 +181,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                ids, decoded = zip(*(words.encode(t.as_py()) for t in part.column(1)))
+                ids = [words.encode(t.as_py()) for t in part.column(1)]
+                decoded = [words.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return texts(documents).mapInArrow(encode, "doc_id long, ids binary, decoded string")
@@ -198,10 +196,10 @@ def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column(1):
-                ids, decoded = words.encode(text.as_py())
+                ids = words.encode(text.as_py())
                 counts.append(len(ids) // 4)
                 ids_digests.append(hashlib.sha256(ids).hexdigest())
-                text_digests.append(hashlib.sha256(decoded.encode()).hexdigest())
+                text_digests.append(hashlib.sha256(words.decode(ids).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return texts(documents).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
