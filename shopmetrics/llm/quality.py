@@ -1,205 +1,33 @@
 """Tell well-written documents from junk by how well a language model predicts them.
 
-Two models are mixed, both counted over all trusted texts.  An interpolated modified
-Kneser-Ney model of character n-grams predicts any word, known or not.  Its characters
-fall into a fixed alphabet, so every task can hold its table.  The other model predicts
-words from the word before; it grows with the trusted text and stays in a sharded table.
-Tasks hold only its most frequent pairs, and the other pairs of the texts are joined
-with the table.  Trusted texts fall into two halves with a model each, and every
-text is scored by the model that has not counted it.  A document is kept when its perplexity lies within a range
-set by quantiles of the trusted texts of its language.
+An interpolated modified Kneser-Ney model of character n-grams learns from all trusted
+texts.  A document is kept when its perplexity lies within a range set by
+quantiles of the trusted texts of its language, or of all its texts where none is trusted.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from functools import lru_cache
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.ngram_model import ngram_model, with_loss, with_range
 from shopmetrics.llm.tables import read_documents, written
 
-ORDER = 4
-#: Blank, line break, small and capital letters, digits, punctuation; other characters share the last places.
-ALPHABET = " \nabcdefghijklmnopqrstuvwxyz" + "A0.,;:!?'\"()-"
-SHARED = 8
-_BLANKS = bytes.maketrans(b"\n\t\r", b"   ")
-SYMBOLS = len(ALPHABET) + SHARED
-#: Share of the word model in the mixture, and what is taken off each count for pairs not seen.
-WORD_SHARE, DISCOUNT = 0.5, 0.5
-#: Tasks hold the pairs of words that make up more than this share of all: no more than its inverse.
-FREQUENT_SHARE = 2.0**-20
-#: Short texts are scored as if so many characters of their language's median went before.
-PRIOR_CHARS = 300
-#: The range reaches from the median to this quantile on each side, and as far again times MARGIN.
-TAIL, MARGIN = 0.01, 1.0
-
-
-@lru_cache(maxsize=1)
-def _symbol_table() -> np.ndarray:
-    """The symbol of every code point."""
-    table = (np.arange(0x110000) % SHARED + len(ALPHABET)).astype(np.uint8)
-    for i, c in enumerate(ALPHABET):
-        table[ord(c)] = i
-    table[ord("A") : ord("Z") + 1] = ALPHABET.index("A")
-    table[ord("0") : ord("9") + 1] = ALPHABET.index("0")
-    table[[9, 13]] = 0
-    return table
-
-
-def ngram_codes(text: str) -> np.ndarray:
-    """The n-gram that ends at each character, as a number in base ``SYMBOLS``; line breaks go before the text."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    padded = np.concatenate([np.ones(ORDER - 1, np.int64), _symbol_table()[points].astype(np.int64)])
-    codes = np.zeros(len(points), np.int64)
-    for k in range(ORDER):
-        codes = codes * SYMBOLS + padded[k : k + len(points)]
-    return codes
-
-
-def half_of(text: str) -> int:
-    """0 or 1; copies of a text fall into the same half."""
-    return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
-
-
-def word_pairs(text: str, half: int) -> np.ndarray:
-    """A number for each word with the one before it: ``half``, 31 bits for the word before and 32 for the word."""
-    found = text.encode("utf-8", "surrogatepass").translate(_BLANKS).split(b" ")
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in found if w), np.uint64)
-    before = np.concatenate([np.zeros(1, np.uint64), words])[: len(words)]
-    return ((before >> np.uint64(33) << np.uint64(32)) | (words & np.uint64(0xFFFFFFFF)) | np.uint64(half << 63)).view(np.int64)
-
-
-def pair_chances(trusted: DataFrame) -> DataFrame:
-    """``pair, n, p`` over all texts: how often a pair of words was seen, and the chance of its second word after the first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of_batch = [t.as_py() or "" for t in batch.column(0)]
-            pairs, n = np.unique(np.concatenate([word_pairs(t, half_of(t)) for t in of_batch] or [np.empty(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
-
-    counts = written(trusted.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "quality-pairs")
-    before = F.shiftrightunsigned("pair", 32)
-    totals = counts.groupBy(before.alias("before")).agg(F.sum("n").alias("total"))
-    chance = F.expr(f"cast((n - {DISCOUNT}) / total as float)").alias("p")
-    return written(counts.withColumn("before", before).join(totals, "before").select("pair", "n", chance), "quality-chances")
-
-
-def ngram_counts(trusted: DataFrame) -> DataFrame:
-    """``code, n`` over all texts, counted within each task before the shuffle; the second half's codes follow the first's."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                codes, n = np.unique(ngram_codes(text), return_counts=True)
-                total[codes + half_of(text) * SYMBOLS**ORDER] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
-
-    return trusted.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Negative log probabilities of the last symbol of every n-gram, from the counts of the longest n-grams."""
-    levels = [counts.reshape(-1, SYMBOLS)]
-    for k in range(ORDER - 1, 0, -1):  # shorter n-grams count the different symbols seen before them
-        levels.append((levels[-1].reshape(SYMBOLS, SYMBOLS**k) > 0).sum(0).reshape(-1, SYMBOLS))
-    p = np.full((1, SYMBOLS), 1.0 / SYMBOLS)
-    for c in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((c == i).sum())) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        cut = discounts[np.minimum(c, 3)]
-        total = c.sum(1, keepdims=True)
-        shorter = np.tile(p.reshape(-1, SYMBOLS), (len(c) // len(p.reshape(-1, SYMBOLS)), 1))
-        p = np.where(total > 0, (c - cut + cut.sum(1, keepdims=True) * shorter) / np.maximum(total, 1), shorter)
-    return -np.log(p).astype(np.float32).ravel()
-
-
-def losses(documents: DataFrame, tables: list[np.ndarray], chances: DataFrame) -> DataFrame:
-    """``documents`` with ``_chars`` and ``_loss``, the negative log probability of the text.
-
-    Each half is scored by its own one of ``tables``, and by the ``chances`` that come from the other half.
-    """
-    total = chances.agg(F.sum("n")).first()[0] or 0
-    frequent = chances.where(F.col("n") > total * FREQUENT_SHARE).select("pair", "p").orderBy("pair").toArrow()  # fewer than 1 / FREQUENT_SHARE rows
-    shared = documents.sparkSession.sparkContext.broadcast((tables, frequent["pair"].to_numpy(), frequent["p"].to_numpy()))
-    columns = ["row", "doc_id", "lang", "_chars", "_loss", "pair", "times", "spelt"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        tables, known, chance = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                of_part = [t.as_py() or "" for t in part.column(2)]
-                sums, rare = [], []
-                for i, text in enumerate(of_part):
-                    codes = ngram_codes(text)
-                    by_char = tables[half_of(text)][codes].astype(np.float64)
-                    blank = codes % SYMBOLS < 2
-                    starts = np.flatnonzero(~blank & np.concatenate([[True], blank])[: len(blank)])
-                    pairs, which, times = np.unique(word_pairs(text, 1 - half_of(text)), return_inverse=True, return_counts=True)
-                    spelt = np.bincount(which, np.add.reduceat(by_char, starts) if len(starts) else None, len(pairs)) / times
-                    place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-                    held = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
-                    gain = np.logaddexp(np.log(WORD_SHARE * chance[place[held]]) + spelt[held], np.log(1 - WORD_SHARE))
-                    sums.append(by_char.sum() - (gain * times[held]).sum() - np.log(1 - WORD_SHARE) * times[~held].sum())
-                    rare.append((np.full((~held).sum(), row + i), pairs[~held], times[~held], spelt[~held]))
-                rows, pairs, times, spelt = (np.concatenate(c) for c in zip(*rare))
-                n, m = len(of_part), len(rows)
-                texts = [pa.array(np.arange(row, row + n)), part.column(0), part.column(1), pa.array(map(len, of_part), pa.int64()), pa.array(sums, pa.float64())]
-                yield pa.RecordBatch.from_arrays([*texts, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.float32())], columns)
-                none = [pa.nulls(m, t) for t in (pa.int64(), pa.string(), pa.int64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *none, pa.array(pairs), pa.array(times.astype(np.int32)), pa.array(spelt.astype(np.float32))], columns)
-                row += n
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    found = written(rows.mapInArrow(score, "row long, doc_id long, lang string, _chars long, _loss double, pair long, times int, spelt float"), "quality-scores")
-    # Against a mixture in which the word model gives nothing, a known pair gains this much.
-    gain = F.expr(f"times * (spelt + ln(exp(-cast(spelt as double)) + {WORD_SHARE / (1 - WORD_SHARE)} * p))")
-    gains = found.where("pair is not null").select("row", "pair", "times", "spelt").join(chances.select("pair", "p"), "pair").groupBy("row").agg(F.sum(gain).alias("gain"))
-    scored = found.where("pair is null").join(gains, "row", "left")
-    return scored.select("doc_id", "lang", "_chars", (F.col("_loss") - F.coalesce("gain", F.lit(0.0))).alias("_loss"))
-
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity, low, high, kept`` for every row of ``documents``.
 
-    ``trusted_ids`` has the ``doc_id`` of the texts to learn from.  Languages
-    without any are held against all trusted texts.  A null or empty text has
-    the median perplexity and is kept; without trusted texts, all are kept.
+    ``trusted_ids`` has the ``doc_id`` of the texts to learn from.  A null or empty
+    text has no perplexity and is kept.  Without trusted texts,
+    all texts are about as likely, and all are kept.
     """
-    ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    learned = documents.join(ids, "doc_id", "left_semi")
-    counted = ngram_counts(learned).toPandas()  # at most 2 * SYMBOLS ** ORDER rows
-    counts = np.zeros(2 * SYMBOLS**ORDER, np.int64)
-    counts[counted["code"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    scored = written(losses(documents, [kneser_ney(half) for half in reversed(np.split(counts, 2))], pair_chances(learned)), "quality-losses")
-
-    trusted = scored.join(ids, "doc_id", "left_semi").where("_chars > 0").withColumn("mean", F.expr("_loss / _chars"))
-    both = trusted.withColumn("of", F.explode(F.array(F.struct(F.col("lang").alias("lang"), F.lit(False).alias("every")), F.struct(F.lit(None).cast("string").alias("lang"), F.lit(True).alias("every")))))
-    medians = both.groupBy("of").agg(F.percentile_approx("mean", 0.5, 1000).alias("median"))
-    smoothed = F.expr(f"(_loss + {PRIOR_CHARS} * median) / (_chars + {PRIOR_CHARS})")
-    ranges = both.join(medians, "of").groupBy("of", "median").agg(F.percentile_approx(smoothed, [TAIL, 1 - TAIL], 1000).alias("tails"))
-    ranges = ranges.select("of.*", "median", *(F.expr(f"median + (tails[{i}] - median) * {1 + MARGIN}").alias(n) for i, n in enumerate(("low", "high"))))
-    own = ranges.where("not every and lang is not null").select("lang", F.struct("median", "low", "high").alias("own"))
-    every = ranges.where("every").agg(F.first(F.struct("median", "low", "high")).alias("general"))  # one row
-    held = scored.join(own, "lang", "left").crossJoin(F.broadcast(every)).withColumn("r", F.coalesce("own", "general"))
-    held = held.select("doc_id", "lang", "_chars", "_loss", "r.*").withColumn("loss", smoothed)
-    return held.select(
-        "doc_id", "lang", F.exp("loss").alias("perplexity"), F.exp("low").alias("low"), F.exp("high").alias("high"),
-        F.coalesce((F.col("_chars") == 0) | F.col("loss").between(F.col("low"), F.col("high")), F.lit(True)).alias("kept"),
-    )
+    ids = trusted_ids.select(F.col("doc_id").cast("long").alias("_id")).where("_id is not null").distinct().withColumn("_trusted", F.lit(True))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    learned = rows.join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
+    scored = written(with_loss(rows, ngram_model(learned)), "quality-losses")
+    held = with_range(scored.join(ids, F.col("doc_id") == F.col("_id"), "left"), F.col("_trusted"))
+    kept = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
+    return held.select("doc_id", "lang", "perplexity", "low", "high", kept.alias("kept"))
 
 
 def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
