@@ -14,6 +14,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, with a null text read as empty."""
     return documents.select(
