@@ -165,12 +165,14 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     variances, turn = np.linalg.eigh(scatter(fit, mean, near) / n)
     variances, axes = variances[::-1], (near @ turn)[:, ::-1]
     kept = int((variances[:components] > NOTHING * max(variances[0], 1e-300)).sum())
+    if not kept:
+        return embeddings.sparkSession.createDataFrame([], schema)
     axes, explained = axes[:, :kept] / np.sqrt(variances[:kept]), variances[:kept] / max(variances.sum(), 1e-300)
-    error = float(np.abs(scatter(fit, mean, axes) / n - np.eye(kept)).max(initial=0))
+    error = float(np.abs(scatter(fit, mean, axes) / n - np.eye(kept)).max())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch) or not kept:
+            if not len(batch):
                 continue
             x = _matrix(batch["x"])
             columns = [
