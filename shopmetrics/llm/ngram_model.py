@@ -27,6 +27,8 @@ ORDER = 6
 CHARACTERS = 65_536
 #: Texts of about so many characters are scored together, and n-grams stored together.
 BLOCK_CHARS, SHARD_NGRAMS = 32_000_000, 250_000
+#: N-grams that a task holds while counting.
+HELD_NGRAMS = 2_000_000
 #: Characters worked on at a time, unless one text is longer.
 CHUNK_CHARS = 2_000_000
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -37,25 +39,30 @@ def half_of(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
 
 
-def ngram_hashes(texts: list[str], halves: list[int]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The places of all characters in one row of all ``texts``, and for each length the hash of the n-gram that ends at each place.
-
-    Line breaks go before each text.  Without its last character, the n-gram at a
-    place is the shorter one at the place before; without its first, the shorter one at the same place.
-    """
-    gap = "\n" * ORDER
-    points = np.frombuffer("".join(gap + t for t in texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    symbols = (points + np.uint64(1)) * _BASE
+def _rolled(text: str, halves: np.ndarray) -> list[np.ndarray]:
+    """For each length from 0 to ``ORDER``, the hash of the n-gram that ends at each place of ``text``, whose characters belong to ``halves``."""
+    symbols = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)) * _BASE
     symbols = (symbols ^ (symbols >> np.uint64(29))) * _MIX
-    hashes = [np.repeat((np.array(halves, np.uint64) + np.uint64(1)) * _MIX, lengths + ORDER)]
+    hashes = [(halves.astype(np.uint64) + np.uint64(1)) * _MIX]
     factor = np.uint64(1)
     for k in range(ORDER):
         longer = hashes[-1].copy()
         longer[k:] += symbols[: len(symbols) - k] * factor
         hashes.append(longer)
         factor = np.uint64(int(factor) * int(_BASE) % 2**64)
-    return np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * ORDER, lengths), hashes
+    return hashes
+
+
+def ngram_hashes(texts: list[str], halves: list[int]) -> tuple[str, np.ndarray, list[np.ndarray]]:
+    """All ``texts`` in one, with line breaks before each, the places of their characters, and the hashes of the n-grams at all places.
+
+    Without its last character, the n-gram at a place is the shorter one at the place before.
+    """
+    gap = "\n" * ORDER
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    whole = "".join(gap + t for t in texts)
+    places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * ORDER, lengths)
+    return whole, places, _rolled(whole, np.repeat(np.array(halves, np.uint64), lengths + ORDER))
 
 
 def _different(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,58 +86,97 @@ def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest n-grams of all texts of a task, each as often as no more than ``HELD_NGRAMS`` are held."""
+    held: dict[tuple[int, str], int] = {}
     for texts in chunks(t.as_py() for batch in batches for t in batch.column(0)):
-        places, hashes = ngram_hashes(texts, [half_of(t) for t in texts])
-        for k in range(ORDER, 0, -1):
-            numbers, one = _different(hashes[k], places)
-            n = np.bincount(numbers, minlength=len(one)) if k == ORDER else np.zeros(len(one), np.int64)
-            columns = [np.full(len(one), k, np.int32), *(h.view(np.int64) for h in (hashes[k][one], hashes[k - 1][one - 1], hashes[k - 1][one])), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["k", "gram", "before", "shorter", "n"])
-            places = one
+        for half in (0, 1):
+            whole, places, hashes = ngram_hashes([t for t in texts if half_of(t) == half], [half] * sum(half_of(t) == half for t in texts))
+            numbers, one = _different(hashes[ORDER], places)
+            for at, n in zip(one.tolist(), np.bincount(numbers, minlength=len(one)).tolist()):
+                gram = half, whole[at - ORDER + 1 : at + 1]
+                held[gram] = held.get(gram, 0) + n
+        if len(held) > HELD_NGRAMS:
+            yield _batch(held)
+            held = {}
+    yield _batch(held)
 
 
-def ngram_model(texts: DataFrame) -> DataFrame:
-    """``shard, shards, grams, own, rest`` from the column ``text``: hashes in order, and for each n-gram the part of its
-    chance that comes from its own count, and the part of the chances after it that shorter n-grams share out.
+def _batch(held: dict[tuple[int, str], int]) -> pa.RecordBatch:
+    halves, grams = zip(*held) if held else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(halves, pa.int32()), pa.array(grams, pa.string()), pa.array(held.values(), pa.int64())], ["half", "gram", "n"])
+
+
+def ngram_chances(texts: DataFrame) -> DataFrame:
+    """``half, gram, own, rest`` from the column ``text``: for each n-gram the part of its chance that comes from
+    its own count, and the part of the chances after it that shorter n-grams share out.
 
     The longest n-grams count as often as they stand in the texts, shorter ones once for
     each different character seen before them.
     """
-    found = texts.select("text").where("text <> ''").mapInArrow(_counted, "k int, gram long, before long, shorter long, n long")
-    found = written(found.groupBy("k", "gram").agg(F.first("before").alias("before"), F.first("shorter").alias("shorter"), F.sum("n").alias("n")), "ngrams")
-    starts = found.where("k > 1").groupBy(F.col("shorter").alias("gram")).agg(F.count("*").alias("n"))
-    counts = written(found.where(f"k < {ORDER}").drop("n").join(starts, "gram").select("k", "gram", "before", "n").union(found.where(f"k = {ORDER}").select("k", "gram", "before", "n")), "ngram-counts")
+    longest = texts.select("text").where("text <> ''").mapInArrow(_counted, "half int, gram string, n long").groupBy("half", "gram").agg(F.sum("n").alias("n"))
+    counts = longest = written(longest, "ngrams")
+    for _ in range(1, ORDER):
+        longest = longest.groupBy("half", F.substring("gram", 2, ORDER).alias("gram")).agg(F.count("*").alias("n"))
+        counts = counts.union(longest)
+    counts = written(counts.withColumn("k", F.length("gram")), "ngram-counts")
 
-    seen = {r["k"]: r for r in counts.groupBy("k").agg(F.count("*").alias("all"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).collect()}
     cut = F.lit(0.0)
-    for k, row in seen.items():  # one row for each length
+    for row in counts.groupBy("half", "k").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).collect():  # one row for each half and length
         n1, n2, n3, n4 = (max(1, row[f"n{i}"]) for i in range(1, 5))
         y = n1 / (n1 + 2 * n2)
         discounts = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [1, 2, 3])
-        cut = F.when(F.col("k") == k, F.element_at(F.array(*map(F.lit, discounts.tolist())), F.least("n", F.lit(3)).cast("int"))).otherwise(cut)
-    counts = counts.withColumn("cut", F.least(cut, F.col("n")))
-    contexts = counts.groupBy("before").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
-    own = counts.join(contexts, "before").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), F.lit(None).cast("double").alias("rest"))
-    rest = contexts.select(F.col("before").alias("gram"), F.lit(None).cast("double").alias("own"), (F.col("left") / F.col("total")).alias("rest"))
-    both = own.union(rest).groupBy("gram").agg(F.coalesce(F.max("own"), F.lit(0.0)).cast("float").alias("own"), F.coalesce(F.max("rest"), F.lit(1.0)).cast("float").alias("rest"))
+        cut = F.when((F.col("half") == row["half"]) & (F.col("k") == row["k"]), F.element_at(F.array(*map(F.lit, discounts.tolist())), F.least("n", F.lit(3)).cast("int"))).otherwise(cut)
+    counts = counts.select("half", "gram", "n", F.expr("left(gram, k - 1)").alias("before"), F.least(cut, F.col("n")).alias("cut"))
+    contexts = counts.groupBy("half", "before").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
+    own = counts.join(contexts, ["half", "before"]).select("half", "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), F.lit(None).cast("double").alias("rest"))
+    rest = contexts.select("half", F.col("before").alias("gram"), F.lit(None).cast("double").alias("own"), (F.col("left") / F.col("total")).alias("rest"))
+    return own.union(rest).groupBy("half", "gram").agg(F.coalesce(F.max("own"), F.lit(0.0)).alias("own"), F.coalesce(F.max("rest"), F.lit(1.0)).alias("rest"))
+
 
-    shards = 1 + sum(row["all"] for row in seen.values()) // SHARD_NGRAMS
+def ngram_model(texts: DataFrame) -> DataFrame:
+    """``shard, shards, grams, own, rest``: the ``ngram_chances`` of the column ``text``, packed in the order of the hashes of their n-grams."""
+    chances = written(ngram_chances(texts), "ngram-chances")
+    shards = 1 + chances.count() // SHARD_NGRAMS
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch["gram"].to_pylist()
+            lengths = np.fromiter(map(len, grams), np.int64, len(grams))
+            halves = batch["half"].to_numpy()
+            every = _rolled("\n" + "".join(grams), np.concatenate([[0], np.repeat(halves, lengths)]))
+            codes = np.stack(every)[lengths, lengths.cumsum()]
+            codes[lengths == 0] = (halves[lengths == 0].astype(np.uint64) + np.uint64(1)) * _MIX
+            own, rest = (short(batch[c].to_numpy()).astype(np.int32) for c in ("own", "rest"))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_shard(codes, shards), codes.view(np.int64), own, rest)], ["shard", "gram", "own", "rest"])
 
     def pack(rows: pa.Table) -> pa.Table:
         grams = rows["gram"].to_numpy().view(np.uint64)
         order = np.argsort(grams)
-        values = (grams[order], rows["own"].to_numpy()[order], rows["rest"].to_numpy()[order])
+        values = (grams[order], *(rows[c].to_numpy()[order].astype(np.uint16) for c in ("own", "rest")))
         return pa.table({"shard": rows["shard"][:1], "shards": pa.array([shards], pa.int64()), **{n: pa.array([v.tobytes()]) for n, v in zip(("grams", "own", "rest"), values)}})
 
-    placed = both.withColumn("shard", F.shiftrightunsigned("gram", 40) % shards)
+    placed = chances.mapInArrow(hashed, "shard long, gram long, own int, rest int")
     return written(placed.groupBy("shard").applyInArrow(pack, "shard long, shards long, grams binary, own binary, rest binary"), "ngram-model")
 
 
+def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
+    return ((grams >> np.uint64(40)) % np.uint64(shards)).astype(np.int64)
+
+
+def short(values: np.ndarray) -> np.ndarray:
+    """Chances in two bytes each: the upper half of a float, rounded, exact to 0.4 percent."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(1 << 15)) >> np.uint32(16)).astype(np.uint16)
+
+
+def _long(values: bytes) -> np.ndarray:
+    return (np.frombuffer(values, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
 def _questions(texts: list[str]) -> np.ndarray:
     """Hashes of all n-grams that the chances of ``texts`` depend on, in order."""
     found = [np.empty(0, np.uint64)]
     for part in chunks(texts):
-        places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
+        _, places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
         for k in range(ORDER, 0, -1):
             _, places = _different(hashes[k], places)
             found += [hashes[k][places], hashes[k - 1][places - 1]]
@@ -141,7 +187,7 @@ def _loss(texts: list[str], grams: np.ndarray, own: np.ndarray, rest: np.ndarray
     """The negative log probability of each text, given the model's answers for ``grams``."""
     sums, at = [], pd.Index(grams)
     for part in chunks(texts):
-        places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
+        _, places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
         numbers, one = _different(hashes[ORDER], places)
         chance = np.full(len(one), 1 / CHARACTERS)
         for k in range(1, ORDER + 1):
@@ -167,7 +213,7 @@ def with_loss(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     def ask(rows: pa.Table) -> pa.Table:
         grams = _questions(rows["text"].to_pylist())
-        shard = (grams >> np.uint64(40)) % np.uint64(shards)
+        shard = _shard(grams, shards)
         asked = [(int(s), grams[shard == s].tobytes()) for s in np.unique(shard)]
         return pa.table({
             "shard": pa.array([s for s, _ in asked], pa.int64()), "block": pa.array([rows["block"][0].as_py()] * len(asked), pa.int64()),
@@ -175,25 +221,26 @@ def with_loss(documents: DataFrame, model: DataFrame) -> DataFrame:
         })
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known = None, [np.zeros(1, t) for t in (np.uint64, np.float32, np.float32)]
+        held, known, values = None, np.zeros(1, np.uint64), short(np.array([[0.0], [1.0]]))
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] is None:
-                    held, known = row["shard"], [np.frombuffer(row[c], t) for c, t in (("grams", np.uint64), ("own", np.float32), ("rest", np.float32))]
+                    held, known = row["shard"], np.frombuffer(row["grams"], np.uint64)
+                    values = [np.frombuffer(row[c], np.uint16) for c in ("own", "rest")]
                     continue
                 grams = np.frombuffer(row["grams"], np.uint64)
-                at = np.minimum(np.searchsorted(known[0], grams), len(known[0]) - 1)
-                found = (known[0][at] == grams) & (held == row["shard"])
-                values = [np.where(found, v[at], np.float32(missing)) for v, missing in ((known[1], 0), (known[2], 1))]
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([row["shard"]]), *(pa.array([v.tobytes()]) for v in values)], ["block", "shard", "own", "rest"])
+                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                found = (known[at] == grams) & (held == row["shard"])
+                answers = [np.where(found, v[at], missing).astype(np.uint16).tobytes() for v, missing in zip(values, short(np.array([0.0, 1.0])))]
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (row["block"], row["shard"], *answers)], ["block", "shard", "own", "rest"])
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
         texts = rows["text"].to_pylist()
         grams = _questions(texts)
         own, rest = np.zeros(len(grams), np.float32), np.ones(len(grams), np.float32)
-        shard = (grams >> np.uint64(40)) % np.uint64(shards)
+        shard = _shard(grams, shards)
         for row in answers.to_pylist():
-            own[shard == row["shard"]], rest[shard == row["shard"]] = (np.frombuffer(row[c], np.float32) for c in ("own", "rest"))
+            own[shard == row["shard"]], rest[shard == row["shard"]] = (_long(row[c]) for c in ("own", "rest"))
         scored = rows.select(kept).append_column("chars", pa.array(map(len, texts), pa.int64()))
         return scored.append_column("loss", pa.array(_loss(texts, grams, own, rest)))
 
