@@ -26,12 +26,11 @@ ORDER = 6
 #: The chances are spread over so many characters, seen or not.
 CHARACTERS = 65_536
 #: Texts of about so many characters are scored together, and n-grams stored together.
-BLOCK_CHARS, SHARD_NGRAMS = 32_000_000, 250_000
-#: N-grams that a task holds while counting.
-HELD_NGRAMS = 2_000_000
+BLOCK_CHARS, SHARD_NGRAMS = 16_000_000, 250_000
 #: Characters worked on at a time, unless one text is longer.
 CHUNK_CHARS = 2_000_000
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_POWERS = [np.uint64(pow(int(_BASE), k, 2**64)) for k in range(ORDER)]
 
 
 def half_of(text: str) -> int:
@@ -39,35 +38,52 @@ def half_of(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
 
 
-def _rolled(text: str, halves: np.ndarray) -> list[np.ndarray]:
-    """For each length from 0 to ``ORDER``, the hash of the n-gram that ends at each place of ``text``, whose characters belong to ``halves``."""
-    symbols = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)) * _BASE
-    symbols = (symbols ^ (symbols >> np.uint64(29))) * _MIX
-    hashes = [(halves.astype(np.uint64) + np.uint64(1)) * _MIX]
-    factor = np.uint64(1)
-    for k in range(ORDER):
-        longer = hashes[-1].copy()
-        longer[k:] += symbols[: len(symbols) - k] * factor
-        hashes.append(longer)
-        factor = np.uint64(int(factor) * int(_BASE) % 2**64)
-    return hashes
+class Characters:
+    """Texts in one row of characters, with line breaks before each, and hashes of the n-grams in it.
 
-
-def ngram_hashes(texts: list[str], halves: list[int]) -> tuple[str, np.ndarray, list[np.ndarray]]:
-    """All ``texts`` in one, with line breaks before each, the places of their characters, and the hashes of the n-grams at all places.
-
-    Without its last character, the n-gram at a place is the shorter one at the place before.
+    ``places`` has the places of the texts' own characters.  The hash of an n-gram depends on its characters and
+    on the half its text belongs to.
     """
-    gap = "\n" * ORDER
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    whole = "".join(gap + t for t in texts)
-    places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * ORDER, lengths)
-    return whole, places, _rolled(whole, np.repeat(np.array(halves, np.uint64), lengths + ORDER))
+
+    def __init__(self, texts: list[str], halves: Iterable[int], gap: int = ORDER):
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.whole = "".join("\n" * gap + t for t in texts)
+        self.places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * gap, lengths)
+        symbols = np.frombuffer(self.whole.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        symbols += np.uint64(1)
+        symbols *= _BASE
+        symbols ^= symbols >> np.uint64(29)
+        symbols *= _MIX
+        self.symbols = symbols
+        self.halves = np.repeat(np.fromiter(halves, np.uint8, len(texts)), lengths + gap)
+
+    def hashes(self, places: np.ndarray, k: int) -> np.ndarray:
+        """The hash of the ``k`` characters that end at each of ``places``."""
+        found = (self.halves[places] + np.uint64(1)) * _MIX
+        for j in range(k):
+            found += self.symbols[places - j] * _POWERS[j]
+        return found
+
+    def longest(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each place, equal for equal n-grams of ``ORDER`` characters, and one place for each number."""
+        found = self.symbols.copy()
+        for j in range(1, ORDER):
+            found[j:] += self.symbols[:-j] * _POWERS[j]
+        found += self.halves * _MIX
+        return _different(found[self.places], self.places)
+
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What ``longest`` gives, then the same for each shorter length: a number for each n-gram one longer, and a place for each number."""
+        levels = [self.longest()]
+        for k in range(ORDER - 1, -1, -1):
+            places = levels[-1][1]
+            levels.append(_different(self.hashes(places, k), places))
+        return levels
 
 
 def _different(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each place, equal where ``values`` are, and one place for each number."""
-    numbers, found = pd.factorize(values[places])
+    """A number for each of ``values``, equal where they are, and one of ``places`` for each number."""
+    numbers, found = pd.factorize(values)
     one = np.empty(len(found), np.int64)
     one[numbers] = places
     return numbers, one
@@ -86,24 +102,11 @@ def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The longest n-grams of all texts of a task, each as often as no more than ``HELD_NGRAMS`` are held."""
-    held: dict[tuple[int, str], int] = {}
     for texts in chunks(t.as_py() for batch in batches for t in batch.column(0)):
-        for half in (0, 1):
-            whole, places, hashes = ngram_hashes([t for t in texts if half_of(t) == half], [half] * sum(half_of(t) == half for t in texts))
-            numbers, one = _different(hashes[ORDER], places)
-            for at, n in zip(one.tolist(), np.bincount(numbers, minlength=len(one)).tolist()):
-                gram = half, whole[at - ORDER + 1 : at + 1]
-                held[gram] = held.get(gram, 0) + n
-        if len(held) > HELD_NGRAMS:
-            yield _batch(held)
-            held = {}
-    yield _batch(held)
-
-
-def _batch(held: dict[tuple[int, str], int]) -> pa.RecordBatch:
-    halves, grams = zip(*held) if held else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(halves, pa.int32()), pa.array(grams, pa.string()), pa.array(held.values(), pa.int64())], ["half", "gram", "n"])
+        row = Characters(texts, map(half_of, texts))
+        numbers, one = row.longest()
+        grams = [row.whole[at - ORDER + 1 : at + 1] for at in one.tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(row.halves[one].astype(np.int32)), pa.array(grams, pa.string()), pa.array(np.bincount(numbers, minlength=len(one)))], ["half", "gram", "n"])
 
 
 def ngram_chances(texts: DataFrame) -> DataFrame:
@@ -140,12 +143,11 @@ def ngram_model(texts: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = batch["gram"].to_pylist()
-            lengths = np.fromiter(map(len, grams), np.int64, len(grams))
-            halves = batch["half"].to_numpy()
-            every = _rolled("\n" + "".join(grams), np.concatenate([[0], np.repeat(halves, lengths)]))
-            codes = np.stack(every)[lengths, lengths.cumsum()]
-            codes[lengths == 0] = (halves[lengths == 0].astype(np.uint64) + np.uint64(1)) * _MIX
+            row = Characters(batch["gram"].to_pylist(), batch["half"].to_pylist(), gap=1)
+            lengths = batch["k"].to_numpy()
+            ends, codes = (lengths + 1).cumsum() - 1, np.empty(len(batch), np.uint64)
+            for k in np.unique(lengths):
+                codes[lengths == k] = row.hashes(ends[lengths == k], k)
             own, rest = (short(batch[c].to_numpy()).astype(np.int32) for c in ("own", "rest"))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_shard(codes, shards), codes.view(np.int64), own, rest)], ["shard", "gram", "own", "rest"])
 
@@ -155,7 +157,7 @@ def ngram_model(texts: DataFrame) -> DataFrame:
         values = (grams[order], *(rows[c].to_numpy()[order].astype(np.uint16) for c in ("own", "rest")))
         return pa.table({"shard": rows["shard"][:1], "shards": pa.array([shards], pa.int64()), **{n: pa.array([v.tobytes()]) for n, v in zip(("grams", "own", "rest"), values)}})
 
-    placed = chances.mapInArrow(hashed, "shard long, gram long, own int, rest int")
+    placed = chances.withColumn("k", F.length("gram")).mapInArrow(hashed, "shard long, gram long, own int, rest int")
     return written(placed.groupBy("shard").applyInArrow(pack, "shard long, shards long, grams binary, own binary, rest binary"), "ngram-model")
 
 
@@ -176,25 +178,26 @@ def _questions(texts: list[str]) -> np.ndarray:
     """Hashes of all n-grams that the chances of ``texts`` depend on, in order."""
     found = [np.empty(0, np.uint64)]
     for part in chunks(texts):
-        _, places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
-        for k in range(ORDER, 0, -1):
-            _, places = _different(hashes[k], places)
-            found += [hashes[k][places], hashes[k - 1][places - 1]]
+        row = Characters(part, (1 - half_of(t) for t in part))
+        found += [row.hashes(places, ORDER - i) for i, (_, places) in enumerate(row.levels())]
+        before = np.unique(row.halves, return_index=True)[1] + ORDER - 1  # what goes before a text is the same for all of a half
+        found += [row.hashes(before, k) for k in range(ORDER)]
     return np.sort(pd.unique(np.concatenate(found)))
 
 
 def _loss(texts: list[str], grams: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
     """The negative log probability of each text, given the model's answers for ``grams``."""
-    sums, at = [], pd.Index(grams)
+    sums, at = [np.empty(0)], pd.Index(grams)
     for part in chunks(texts):
-        _, places, hashes = ngram_hashes(part, [1 - half_of(t) for t in part])
-        numbers, one = _different(hashes[ORDER], places)
-        chance = np.full(len(one), 1 / CHARACTERS)
+        row = Characters(part, (1 - half_of(t) for t in part))
+        levels = row.levels()
+        chance = np.full(len(levels[-1][1]), 1 / CHARACTERS)
         for k in range(1, ORDER + 1):
-            chance = own[at.get_indexer(hashes[k][one])] + rest[at.get_indexer(hashes[k - 1][one - 1])] * chance
+            shorter, places = levels[ORDER - k + 1][0], levels[ORDER - k][1]
+            chance = own[at.get_indexer(row.hashes(places, k))] + rest[at.get_indexer(row.hashes(places - 1, k - 1))] * chance[shorter]
         lengths = np.fromiter(map(len, part), np.int64, len(part))
-        sums.append(np.bincount(np.repeat(np.arange(len(part)), lengths), -np.log(chance)[numbers], len(part)))
-    return np.concatenate(sums) if sums else np.empty(0)
+        sums.append(np.bincount(np.repeat(np.arange(len(part)), lengths), -np.log(chance)[levels[0][0]], len(part)))
+    return np.concatenate(sums)
 
 
 def with_loss(documents: DataFrame, model: DataFrame) -> DataFrame:
