@@ -28,9 +28,8 @@ ENVELOPE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("common", "start", "page", "ts", CORRUPT)]
 )
 COMMON_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in COMMON_FIELDS])
-PAGE_SCHEMA = T.StructType(
-    [T.StructField("during_time", T.StringType()), T.StructField("page_id", T.StringType())]
-)
+PAGE_FIELDS = ["during_time", "item", "item_type", "last_page_id", "page_id"]
+PAGE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PAGE_FIELDS])
 TYPED_SCHEMA = T.StructType(
     [
         T.StructField("common", COMMON_SCHEMA),

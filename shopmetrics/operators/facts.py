@@ -90,6 +90,20 @@ def append_unseen(facts: DataFrame, path: str) -> tuple[DataFrame, int]:
     return new, written
 
 
+def first_of(rows: DataFrame, stored: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """``fact, before``: for each ``key`` of ``rows``, the first of its rows there and in ``stored``, and the stored one.
+
+    Rows are ordered by the columns ``order``, nulls last.
+    """
+    rank = F.struct(*(c for name in order for c in (F.col(f"fact.{name}").isNull(), F.col(f"fact.{name}"))))
+    fact = F.struct(*FACT_COLUMNS).alias("fact")
+    both = rows.select(fact, F.lit(False).alias("_old")).union(stored.select(fact, F.lit(True)))
+    merged = both.groupBy(*(F.col(f"fact.{k}") for k in key)).agg(
+        F.min_by("fact", rank).alias("fact"), F.min_by(F.when(F.col("_old"), F.col("fact")), F.when(F.col("_old"), rank)).alias("before")
+    )
+    return merged.select("fact", "before")
+
+
 def _day_list(a: str, b: str) -> list[str]:
     first, last = _dt.date.fromisoformat(TM.check_date(a)), _dt.date.fromisoformat(TM.check_date(b))
     if last < first:
@@ -113,11 +127,12 @@ def rebuild_days(facts: DataFrame, path: str, a: str, b: str) -> int:
     rebuilt = {r["dt"] for r in in_range.select("dt").distinct().collect()}
     stale = sorted(stored_days - rebuilt)
     if stale:
-        _clear_partitions(spark, path, stale)
+        clear_days(spark, path, stale)
     return written
 
 
-def _clear_partitions(spark: SparkSession, path: str, days: list[str]) -> None:
+def clear_days(spark: SparkSession, path: str, days: list[str]) -> None:
+    """Empty the partitions of ``days``."""
     name = f"facts_{uuid.uuid4().hex}"
     cols = ", ".join(f"{c} STRING" for c in FACT_COLUMNS if c not in ("ts", "dt"))
     spark.sql(

@@ -48,7 +48,8 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per input row with route, reject reason and typed log fields.
 
     Columns: topic, partition, offset, timestamp, [value,] route, reason,
-    the eight ``common`` members, has_start, page_id, during_time, ts.
+    the eight ``common`` members, has_start, page_id, last_page_id, item,
+    item_type, during_time, ts.
 
     The typed parse runs once per record; only records it flags are parsed
     again as raw text, to tell invalid text from an object whose ``common``
@@ -91,12 +92,17 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
         reason.alias("reason"),
         *[F.col("_common")[c].alias(c) for c in J.COMMON_FIELDS],
         F.when(obj, start).alias("has_start"),
-        page["page_id"].alias("page_id"),
+        *[page[c].alias(c) for c in ("page_id", "last_page_id", "item", "item_type")],
         J.integer_or_null(page["during_time"]).alias("during_time"),
         F.col("ts"),
     )
 
 
+def has_valid_time() -> Column:
+    """Whether a parsed record has an event time on some calendar day, and none far ahead of its arrival."""
+    return F.col("ts").isNotNull() & (F.col("ts") >= FIRST_DAY_MS) & (F.col("ts") <= F.unix_millis("timestamp") + MAX_CLOCK_SKEW_MS)
+
+
 def parse_logs(records: DataFrame) -> DataFrame:
     """Typed fields of every record whose value is a JSON object, once per record."""
     parsed = parse_records(records).where(F.col("route") != "reject")
