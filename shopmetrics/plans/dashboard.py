@@ -1,4 +1,7 @@
-"""Dashboard panels: totals, the hourly panel and the metric tiles."""
+"""Dashboard panels: totals, the hourly panel and the metric tiles.
+
+All read stored tables, after bringing them up to date with the newest records.
+"""
 
 from __future__ import annotations
 
@@ -7,79 +10,50 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions import time as TM
 from shopmetrics.operators import activity as A
-from shopmetrics.operators import logs as L
-from shopmetrics.plans.jobs import write_days
 from shopmetrics.plans.logs import LAUNCHES_SQL
-from shopmetrics.session import shared_dir
-from shopmetrics.sources.tables import read_fact_table, read_log_records, read_table
+from shopmetrics.plans.upkeep import current_tables, current_users
+from shopmetrics.sources.tables import read_fact_table
 
 DEFAULT_DAY = "2026-06-02"
+METRICS = [("launch", "Launches"), ("dau", "Daily active devices"), ("user", "New users")]
+
 
+def _per_day(spark: SparkSession, folder: str, days: list[str]) -> DataFrame:
+    """``id, dt, value``: launches, active devices and new users of some days, from stored tables."""
+    kept = F.col("dt").isin(days)
+    launches = spark.read.schema("dt string, launches bigint").parquet(f"{folder}/launches").where(kept)
+    counts = [launches.groupBy("dt").agg(F.sum("launches").alias("value")).select(F.lit("launch").alias("id"), "dt", "value")]
+    for name, table in (("dau", "facts"), ("user", "users")):
+        rows = read_fact_table(spark, f"{folder}/{table}").where(kept)
+        counts.append(rows.groupBy("dt").agg(F.count("*").alias("value")).select(F.lit(name).alias("id"), "dt", "value"))
+    return counts[0].union(counts[1]).union(counts[2])
 
-def launches_until(spark: SparkSession, data_dir: str, d: str) -> DataFrame:
-    """Narrow launch rows up to day ``d``, parsed once and checkpointed.
 
-    Each panel computes several metrics from the same launches; reading
-    them back from the checkpoint costs far less than parsing the raw logs
-    once per metric.
-    """
-    shared_dir(spark)
-    launches = L.launches(read_log_records(spark, data_dir))
-    narrow = launches.where(F.col("dt") <= d).select("topic", "partition", "offset", "mid", "uid", "dt")
-    return narrow.checkpoint(eager=True)
+def _metrics(spark: SparkSession, data_dir: str, d: str) -> DataFrame:
+    """``id, name, today, yesterday`` for each metric, 0 for days without data."""
+    y = TM.day_before(TM.check_date(d))
+    names = spark.createDataFrame(METRICS, "id string, name string")
+    of_day = [F.coalesce(F.sum(F.when(F.col("dt") == day, F.col("value"))), F.lit(0)).alias(label) for day, label in ((d, "today"), (y, "yesterday"))]
+    return names.join(_per_day(spark, current_users(spark, data_dir), [d, y]), "id", "left").groupBy("id", "name").agg(*of_day)
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Two metric rows for a day: daily active devices, then new users."""
-    d = TM.check_date(d)
-    launches = launches_until(spark, data_dir, d)
-    history = read_table(spark, data_dir, "dau_history")
-    dau = A.dau_total(launches, d).select(
-        F.lit("dau").alias("id"), F.lit("Daily active devices").alias("name"), "value"
-    )
-    users = A.new_users(launches, history, d).select(
-        F.lit("user").alias("id"), F.lit("New users").alias("name"), "value"
-    )
-    return dau.unionByName(users)
+    return _metrics(spark, data_dir, d).where("id <> 'launch'").select("id", "name", F.col("today").alias("value")).orderBy("id")
 
 
 def dashboard_hourly(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Dense 24-hour first-launch counts of a day and the day before, from the fact table."""
     d = TM.check_date(d)
-    days = [d, TM.day_before(d)]
-    two_days = read_fact_table(spark, write_days(spark, data_dir, days)).where(F.col("dt").isin(days))
+    two_days = read_fact_table(spark, f"{current_tables(spark, data_dir)}/facts").where(F.col("dt").isin(d, TM.day_before(d)))
     by_hour = two_days.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("value"))
     return A.dense_hours_vs_yesterday(by_hour, d)
 
 
 def dashboard_tiles(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Launches, daily active devices and new users for a day, against the day before."""
-    d = TM.check_date(d)
-    y = TM.day_before(d)
-    launches = launches_until(spark, data_dir, d)
-    history = read_table(spark, data_dir, "dau_history")
-    two_days = launches.where(F.col("dt").isin(d, y))
-    per_record = two_days.select("topic", "partition", "offset", "dt").distinct()
-    launch_n = per_record.agg(
-        F.count(F.when(F.col("dt") == d, 1)).alias("today"), F.count(F.when(F.col("dt") == y, 1)).alias("yesterday")
-    ).select(F.lit("launch").alias("id"), F.lit("Launches").alias("name"), "today", "yesterday")
-    devices = two_days.select("dt", "mid").distinct()
-    dau_n = devices.agg(
-        F.count(F.when(F.col("dt") == d, 1)).alias("today"), F.count(F.when(F.col("dt") == y, 1)).alias("yesterday")
-    ).select(F.lit("dau").alias("id"), F.lit("Daily active devices").alias("name"), "today", "yesterday")
-    firsts = A.user_first_days(launches, history, until=d)
-    user_n = firsts.agg(
-        F.count(F.when(F.col("first_dt") == d, 1)).alias("today"),
-        F.count(F.when(F.col("first_dt") == y, 1)).alias("yesterday"),
-    ).select(F.lit("user").alias("id"), F.lit("New users").alias("name"), "today", "yesterday")
-    tiles = launch_n.unionByName(dau_n).unionByName(user_n)
-    return tiles.select(
-        "id",
-        "name",
-        "today",
-        "yesterday",
-        F.when(F.col("yesterday") != 0, A.change_pct(F.col("today"), F.col("yesterday"))).alias("change_pct"),
-    )
+    change = F.when(F.col("yesterday") != 0, A.change_pct(F.col("today"), F.col("yesterday")))
+    return _metrics(spark, data_dir, d).select("id", "name", "today", "yesterday", change.alias("change_pct"))
 
 
 # Reference SQL (DuckDB) for the same panels.

@@ -13,15 +13,16 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shopmetrics.functions.time import check_date
 from shopmetrics.operators import activity as A
 from shopmetrics.operators import facts as FT
 from shopmetrics.operators import logs as L
 from shopmetrics.operators import offsets as OF
 from shopmetrics.plans.logs import LAUNCHES_SQL, RECORDS_SQL
+from shopmetrics.plans.upkeep import append_new_launches, current_tables
 from shopmetrics.session import new_run_dir, shared_dir
-from shopmetrics.sources.tables import FACT_COLUMNS, SCHEMAS, read_fact_table, read_log_records, read_table
+from shopmetrics.sources.tables import FACT_COLUMNS, read_fact_table, read_log_records, read_table
 
 DEFAULT_DAY = "2026-06-02"
 
@@ -110,14 +111,6 @@ def build_fact_table(spark: SparkSession, data_dir: str, out: str, tz: str = "UT
     return FT.write_facts(A.first_launch(launches), f"{out}/facts")
 
 
-def write_days(spark: SparkSession, data_dir: str, days: list[str]) -> str:
-    """Write the facts of some UTC days from the logs as they are now; returns the table's path."""
-    path = f"{new_run_dir(spark, 'days')}/facts"
-    records = L.arrived_for(_records(spark, data_dir), min(days))
-    FT.write_facts(A.first_launch(L.launches(records).where(F.col("dt").isin(days))), path)
-    return path
-
-
 def batch_dau_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Batch job: write the daily fact table and read it back."""
     out = out or new_run_dir(spark, "dau")
@@ -133,11 +126,9 @@ def write_counts(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def scan_day(spark: SparkSession, data_dir: str, d: str = DEFAULT_DAY) -> DataFrame:
-    """All facts of one day, read from the day's partition only."""
-    from shopmetrics.functions.time import check_date
-
+    """All facts of one day, read from the day's partition of the table that is kept up to date."""
     d = check_date(d)
-    return read_fact_table(spark, write_days(spark, data_dir, [d])).where(F.col("dt") == d)
+    return read_fact_table(spark, f"{current_tables(spark, data_dir)}/facts").where(F.col("dt") == d)
 
 
 def seed_sink(spark: SparkSession, data_dir: str, out: str) -> str:
@@ -209,32 +200,13 @@ def offset_marks_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Resume from committed marks: append new facts, then commit the next marks.
+    """Append new facts from the committed marks on, then save where the run ended.
 
-    The marks are written only after the fact append has succeeded, so a
-    failed run is simply repeated from the same marks.
+    The first run on ``out`` starts at the marks of ``offset_marks`` with the facts of
+    ``dau_history``, later ones where the last one ended.
     """
-    out = out or new_run_dir(spark, "resume")
-    seed_sink(spark, data_dir, f"{out}/facts")
-    marks = read_table(spark, data_dir, "offset_marks")
-    read = OF.records_from_marks(_records(spark, data_dir), marks)
-    facts = A.first_launch(L.launches(read))
-    new = append_with_report(facts, out)
-    commit_marks(OF.next_marks(read, marks), f"{out}/offset_marks")
-    return new
-
-
-def commit_marks(marks: DataFrame, path: str) -> None:
-    """Commit read positions as a new version; earlier commits stay untouched."""
-    marks.coalesce(1).write.mode("errorifexists").parquet(f"{path}/commit={time.time_ns()}")
-
-
-def committed_marks(spark: SparkSession, out: str) -> DataFrame:
-    """The most recently committed read positions."""
-    schema = T.StructType(SCHEMAS["offset_marks"].fields + [T.StructField("commit", T.LongType())])
-    versions = spark.read.schema(schema).parquet(f"{out}/offset_marks")
-    latest = versions.agg(F.max("commit").alias("commit"))
-    return versions.join(latest, "commit").drop("commit")
+    marks = {(r["topic"], r["partition"]): r["next_offset"] for r in read_table(spark, data_dir, "offset_marks").collect()}
+    return append_new_launches(_records(spark, data_dir), out or new_run_dir(spark, "resume"), marks, read_table(spark, data_dir, "dau_history"))
 
 
 # Reference SQL (DuckDB) for the same queries.

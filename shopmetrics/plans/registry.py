@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.plans import activity, dashboard, jobs, logs, sales, search
+from shopmetrics.plans import activity, behaviour, dashboard, jobs, logs, sales, search, upkeep
 
 Query = Callable[..., DataFrame]
 
@@ -41,7 +41,13 @@ QUERIES: dict[str, Query] = {
     "approx_hourly_active": activity.approx_hourly_active,
     "event_vs_ingest_day": activity.event_vs_ingest_day,
     "facts_to_json": activity.facts_to_json,
+    # Behaviour
+    "app_sessions": behaviour.app_sessions,
+    "page_flow": behaviour.page_flow,
+    "sku_views_to_sales": behaviour.sku_views_to_sales,
+    "user_retention": behaviour.user_retention,
     # Jobs that write
+    "user_first_launch": upkeep.user_first_launch,
     "collect_app_logs": jobs.collect_app_logs,
     "archive_logs": jobs.archive_logs,
     "write_topics": jobs.write_topics,

@@ -56,11 +56,8 @@ def facts_by_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- maintained tables
 
 
-def take_in(records: DataFrame, folder: str, history: DataFrame | None = None) -> DataFrame:
-    """Bring the tables in ``folder`` up to date; returns ``dt, added, replaced, facts, run`` for each day whose facts changed.
-
-    ``history`` has facts from before the logs.  They count for the first launches of users only, and are read once.
-    """
+def take_in(records: DataFrame, folder: str) -> DataFrame:
+    """Bring the tables in ``folder`` up to date; returns ``dt, added, replaced, facts, run`` for each day whose facts changed."""
     spark = records.sparkSession
     shared_dir(spark)
     none = spark.createDataFrame([], FACT_SCHEMA)
@@ -80,16 +77,24 @@ def take_in(records: DataFrame, folder: str, history: DataFrame | None = None) -
     changes = spark.read.schema(CHANGES).parquet(f"{folder}/changes").where(F.col("run") == run.number)
     FT.write_facts(merged.select("fact.*").where(F.col("dt").isin(FT.days_of(changes))), f"{folder}/facts")
 
-    first_users = launches if history is None or run.number > 1 else launches.select(*FACT_COLUMNS).union(history.select(*FACT_COLUMNS))
-    _merge_users(first_users.where(F.col("uid").isNotNull()), f"{folder}/users")
+    _merge_users(launches, f"{folder}/users")
     R.finish_run(spark, run, folder)
     return changes
 
 
+def take_in_history(history: DataFrame, folder: str) -> None:
+    """Let facts from before the logs count for the first launches of users; only the first call reads them."""
+    spark, mark = history.sparkSession, f"{folder}/history"
+    spark.createDataFrame([], "facts bigint").write.mode("ignore").parquet(mark)
+    if not spark.read.schema("facts bigint").parquet(mark).take(1):
+        _merge_users(history, f"{folder}/users")
+        history.agg(F.count("*").alias("facts")).write.mode("append").parquet(mark)
+
+
 def _merge_users(rows: DataFrame, path: str) -> None:
     """Keep the first launch of each user in ``path``, partitioned by its day."""
     spark, stored = rows.sparkSession, read_fact_table(rows.sparkSession, path)
-    firsts = FT.first_of(rows, stored.limit(0), ["uid"], USER_ORDER).select("fact.*").checkpoint()
+    firsts = FT.first_of(rows.where(F.col("uid").isNotNull()), stored.limit(0), ["uid"], USER_ORDER).select("fact.*").checkpoint()
     known = stored.join(firsts.select("uid"), "uid", "left_semi").select(*FACT_COLUMNS)
     moved = FT.first_of(firsts, known, ["uid"], USER_ORDER).where(~F.col("fact").eqNullSafe(F.col("before"))).checkpoint()
     days = FT.days_of(moved.select(F.explode(F.array("fact.dt", "before.dt")).alias("dt")).where("dt is not null"))
@@ -107,13 +112,20 @@ def current_tables(spark: SparkSession, data_dir: str) -> str:
     The first call parses all logs, later ones only new records.
     """
     folder = f"{shared_dir(spark)}/shopmetrics/tables/{run_scope(spark)}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    take_in(read_log_records(spark, data_dir), folder, read_table(spark, data_dir, "dau_history"))
+    take_in(read_log_records(spark, data_dir), folder)
+    return folder
+
+
+def current_users(spark: SparkSession, data_dir: str) -> str:
+    """``current_tables`` with the facts stored before the logs in the table of users."""
+    folder = current_tables(spark, data_dir)
+    take_in_history(read_table(spark, data_dir, "dau_history"), folder)
     return folder
 
 
 def user_first_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first launch ever, with the channel and area where they were won."""
-    users = read_fact_table(spark, f"{current_tables(spark, data_dir)}/users")
+    users = read_fact_table(spark, f"{current_users(spark, data_dir)}/users")
     return users.select("uid", "dt", "mid", "ar", "ch", "vc", "ts")
 
 

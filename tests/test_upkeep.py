@@ -31,15 +31,18 @@ def parts(spark, data_dir, n=3):
 def test_tables_grow_to_what_one_run_gives(spark, sf001):
     folder, history = new_run_dir(spark, "upkeep-test"), read_table(spark, sf001, "dau_history")
     *_, whole = logs = parts(spark, sf001)
-    changes = [upkeep.take_in(part, folder, history).collect() for part in logs]
+    changes = [upkeep.take_in(part, folder).collect() for part in logs]
     facts = A.first_launch(L.launches(whole))
     assert rows_of_spark(read_fact_table(spark, f"{folder}/facts")) == rows_of_spark(facts)
     assert sum(r["added"] for run in changes for r in run) == facts.count() and any(r["replaced"] for run in changes for r in run)
     last = {r["dt"]: r["facts"] for run in changes for r in run}
     assert last == {r["dt"]: r["count"] for r in facts.groupBy("dt").count().collect()}
-    assert upkeep.take_in(whole, folder, history).count() == 0
+    assert upkeep.take_in(whole, folder).count() == 0
     once = new_run_dir(spark, "upkeep-test")
-    upkeep.take_in(whole, once, history)
+    upkeep.take_in_history(history, folder)
+    upkeep.take_in(whole, once)
+    upkeep.take_in_history(history, once)
+    upkeep.take_in_history(history, once)
     assert rows_of_spark(read_fact_table(spark, f"{folder}/users")) == rows_of_spark(read_fact_table(spark, f"{once}/users"))
 
 
