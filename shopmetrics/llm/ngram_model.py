@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 
 from shopmetrics.llm.tables import written
 
+#: Characters of the longest n-grams, unless another length is asked for.
 ORDER = 6
 #: The chances are spread over so many characters, seen or not.
 CHARACTERS = 65_536
 #: Texts of about so many characters are scored together, and n-grams stored together.
-BLOCK_CHARS, SHARD_NGRAMS = 16_000_000, 250_000
+BLOCK_CHARS, SHARD_NGRAMS = 32_000_000, 250_000
 #: Characters worked on at a time, unless one text is longer.
 CHUNK_CHARS = 2_000_000
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_POWERS = [np.uint64(pow(int(_BASE), k, 2**64)) for k in range(ORDER)]
+_POWERS = [np.uint64(pow(int(_BASE), k, 2**64)) for k in range(12)]
 
 
 def half_of(text: str) -> int:
@@ -45,17 +46,18 @@ class Characters:
     on the half its text belongs to.
     """
 
-    def __init__(self, texts: list[str], halves: Iterable[int], gap: int = ORDER):
+    def __init__(self, texts: list[str], halves: Iterable[int], order: int = 1):
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.whole = "".join("\n" * gap + t for t in texts)
-        self.places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * gap, lengths)
+        self.order = order
+        self.whole = "".join("\n" * order + t for t in texts)
+        self.places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * order, lengths)
         symbols = np.frombuffer(self.whole.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         symbols += np.uint64(1)
         symbols *= _BASE
         symbols ^= symbols >> np.uint64(29)
         symbols *= _MIX
         self.symbols = symbols
-        self.halves = np.repeat(np.fromiter(halves, np.uint8, len(texts)), lengths + gap)
+        self.halves = np.repeat(np.fromiter(halves, np.uint8, len(texts)), lengths + order)
 
     def hashes(self, places: np.ndarray, k: int) -> np.ndarray:
         """The hash of the ``k`` characters that end at each of ``places``."""
@@ -65,9 +67,9 @@ class Characters:
         return found
 
     def longest(self) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each place, equal for equal n-grams of ``ORDER`` characters, and one place for each number."""
+        """A number for each place, equal for equal n-grams of ``order`` characters, and one place for each number."""
         found = self.symbols.copy()
-        for j in range(1, ORDER):
+        for j in range(1, self.order):
             found[j:] += self.symbols[:-j] * _POWERS[j]
         found += self.halves * _MIX
         return _different(found[self.places], self.places)
@@ -75,7 +77,7 @@ class Characters:
     def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """What ``longest`` gives, then the same for each shorter length: a number for each n-gram one longer, and a place for each number."""
         levels = [self.longest()]
-        for k in range(ORDER - 1, -1, -1):
+        for k in range(self.order - 1, -1, -1):
             places = levels[-1][1]
             levels.append(_different(self.hashes(places, k), places))
         return levels
@@ -101,25 +103,25 @@ def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield part
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for texts in chunks(t.as_py() for batch in batches for t in batch.column(0)):
-        row = Characters(texts, map(half_of, texts))
+        row = Characters(texts, map(half_of, texts), order)
         numbers, one = row.longest()
-        grams = [row.whole[at - ORDER + 1 : at + 1] for at in one.tolist()]
+        grams = [row.whole[at - order + 1 : at + 1] for at in one.tolist()]
         yield pa.RecordBatch.from_arrays([pa.array(row.halves[one].astype(np.int32)), pa.array(grams, pa.string()), pa.array(np.bincount(numbers, minlength=len(one)))], ["half", "gram", "n"])
 
 
-def ngram_chances(texts: DataFrame) -> DataFrame:
+def ngram_chances(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``half, gram, own, rest`` from the column ``text``: for each n-gram the part of its chance that comes from
     its own count, and the part of the chances after it that shorter n-grams share out.
 
     The longest n-grams count as often as they stand in the texts, shorter ones once for
     each different character seen before them.
     """
-    longest = texts.select("text").where("text <> ''").mapInArrow(_counted, "half int, gram string, n long").groupBy("half", "gram").agg(F.sum("n").alias("n"))
+    longest = texts.select("text").where("text <> ''").mapInArrow(lambda batches: _counted(batches, order), "half int, gram string, n long").groupBy("half", "gram").agg(F.sum("n").alias("n"))
     counts = longest = written(longest, "ngrams")
-    for _ in range(1, ORDER):
-        longest = longest.groupBy("half", F.substring("gram", 2, ORDER).alias("gram")).agg(F.count("*").alias("n"))
+    for _ in range(1, order):
+        longest = longest.groupBy("half", F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n"))
         counts = counts.union(longest)
     counts = written(counts.withColumn("k", F.length("gram")), "ngram-counts")
 
@@ -136,14 +138,14 @@ def ngram_chances(texts: DataFrame) -> DataFrame:
     return own.union(rest).groupBy("half", "gram").agg(F.coalesce(F.max("own"), F.lit(0.0)).alias("own"), F.coalesce(F.max("rest"), F.lit(1.0)).alias("rest"))
 
 
-def ngram_model(texts: DataFrame) -> DataFrame:
+def ngram_model(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``shard, shards, grams, own, rest``: the ``ngram_chances`` of the column ``text``, packed in the order of the hashes of their n-grams."""
-    chances = written(ngram_chances(texts), "ngram-chances")
+    chances = written(ngram_chances(texts, order), "ngram-chances")
     shards = 1 + chances.count() // SHARD_NGRAMS
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = Characters(batch["gram"].to_pylist(), batch["half"].to_pylist(), gap=1)
+            row = Characters(batch["gram"].to_pylist(), batch["half"].to_pylist())
             lengths = batch["k"].to_numpy()
             ends, codes = (lengths + 1).cumsum() - 1, np.empty(len(batch), np.uint64)
             for k in np.unique(lengths):
@@ -174,48 +176,52 @@ def _long(values: bytes) -> np.ndarray:
     return (np.frombuffer(values, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
 
 
-def _questions(texts: list[str]) -> np.ndarray:
+def _questions(texts: list[str], order: int) -> np.ndarray:
     """Hashes of all n-grams that the chances of ``texts`` depend on, in order."""
     found = [np.empty(0, np.uint64)]
     for part in chunks(texts):
-        row = Characters(part, (1 - half_of(t) for t in part))
-        found += [row.hashes(places, ORDER - i) for i, (_, places) in enumerate(row.levels())]
-        before = np.unique(row.halves, return_index=True)[1] + ORDER - 1  # what goes before a text is the same for all of a half
-        found += [row.hashes(before, k) for k in range(ORDER)]
+        row = Characters(part, (1 - half_of(t) for t in part), order)
+        found += [row.hashes(places, order - i) for i, (_, places) in enumerate(row.levels())]
+        before = np.unique(row.halves, return_index=True)[1] + order - 1  # what goes before a text is the same for all of a half
+        found += [row.hashes(before, k) for k in range(order)]
     return np.sort(pd.unique(np.concatenate(found)))
 
 
-def _loss(texts: list[str], grams: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
+def _loss(texts: list[str], grams: np.ndarray, own: np.ndarray, rest: np.ndarray, order: int) -> np.ndarray:
     """The negative log probability of each text, given the model's answers for ``grams``."""
     sums, at = [np.empty(0)], pd.Index(grams)
     for part in chunks(texts):
-        row = Characters(part, (1 - half_of(t) for t in part))
+        row = Characters(part, (1 - half_of(t) for t in part), order)
         levels = row.levels()
         chance = np.full(len(levels[-1][1]), 1 / CHARACTERS)
-        for k in range(1, ORDER + 1):
-            shorter, places = levels[ORDER - k + 1][0], levels[ORDER - k][1]
+        for k in range(1, order + 1):
+            shorter, places = levels[order - k + 1][0], levels[order - k][1]
             chance = own[at.get_indexer(row.hashes(places, k))] + rest[at.get_indexer(row.hashes(places - 1, k - 1))] * chance[shorter]
         lengths = np.fromiter(map(len, part), np.int64, len(part))
         sums.append(np.bincount(np.repeat(np.arange(len(part)), lengths), -np.log(chance)[levels[0][0]], len(part)))
     return np.concatenate(sums)
 
 
-def with_loss(documents: DataFrame, model: DataFrame) -> DataFrame:
+def all_chars(documents: DataFrame) -> int:
+    return documents.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
+def with_loss(documents: DataFrame, model: DataFrame, chars: int, order: int = ORDER) -> DataFrame:
     """``documents`` with ``chars`` and ``loss``, the negative log probability of ``text``, in place of ``text``.
 
+    ``chars`` is the number of characters of all texts, see ``all_chars``, and ``order`` that of the model.
     Every row is scored, whatever repeats.  A null or empty text has a loss of 0.
     Without a model, all texts have the same chance for each character.
     """
     spark = documents.sparkSession
     shards = (model.select("shards").first() or [1])[0]
-    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(1 + chars // BLOCK_CHARS)
     tasks = min(blocks, max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // 8))
     kept = [c for c in documents.columns if c != "text"]
     placed = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("block", F.pmod(F.xxhash64("text", *kept), F.lit(blocks))).repartition(tasks, "block")
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams = _questions(rows["text"].to_pylist())
+        grams = _questions(rows["text"].to_pylist(), order)
         shard = _shard(grams, shards)
         asked = [(int(s), grams[shard == s].tobytes()) for s in np.unique(shard)]
         return pa.table({
@@ -239,13 +245,13 @@ def with_loss(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
         texts = rows["text"].to_pylist()
-        grams = _questions(texts)
+        grams = _questions(texts, order)
         own, rest = np.zeros(len(grams), np.float32), np.ones(len(grams), np.float32)
         shard = _shard(grams, shards)
         for row in answers.to_pylist():
             own[shard == row["shard"]], rest[shard == row["shard"]] = (_long(row[c]) for c in ("own", "rest"))
         scored = rows.select(kept).append_column("chars", pa.array(map(len, texts), pa.int64()))
-        return scored.append_column("loss", pa.array(_loss(texts, grams, own, rest)))
+        return scored.append_column("loss", pa.array(_loss(texts, grams, own, rest, order)))
 
     asked = placed.groupBy("block").applyInArrow(ask, "shard long, block long, grams binary, own binary, rest binary")
     stored = model.select("shard", F.lit(None).cast("long").alias("block"), "grams", "own", "rest")

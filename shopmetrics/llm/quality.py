@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.ngram_model import ngram_model, with_loss, with_range
+from shopmetrics.llm.ngram_model import all_chars, ngram_model, with_loss, with_range
 from shopmetrics.llm.tables import read_documents, written
 
 
@@ -24,7 +24,7 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("_id")).where("_id is not null").distinct().withColumn("_trusted", F.lit(True))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     learned = rows.join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
-    scored = written(with_loss(rows, ngram_model(learned)), "quality-losses")
+    scored = written(with_loss(rows, ngram_model(learned), all_chars(rows)), "quality-losses")
     held = with_range(scored.join(ids, F.col("doc_id") == F.col("_id"), "left"), F.col("_trusted"))
     kept = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
     return held.select("doc_id", "lang", "perplexity", "low", "high", kept.alias("kept"))

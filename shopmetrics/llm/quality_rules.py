@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.ngram_model import chunks, ngram_model, with_loss, with_range
+from shopmetrics.llm.ngram_model import all_chars, chunks, ngram_model, with_loss, with_range
 from shopmetrics.llm.quality import trusted_labels
 from shopmetrics.llm.tables import read_documents, written
 
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Characters of the model's longest n-grams.
+ORDER = 5
 #: Documents with fewer words, or a larger share of words in repeated phrases, are rejected.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 
@@ -79,7 +81,7 @@ def judge_documents(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     learned = documents.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    scored = written(with_loss(with_counts(documents), ngram_model(learned)), "quality-rules").withColumn("base_failed", failed)
+    scored = written(with_loss(with_counts(documents), ngram_model(learned, ORDER), all_chars(documents), ORDER), "quality-rules").withColumn("base_failed", failed)
     judged = with_range(scored, ~F.col("base_failed"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "perplexity", "low", "high")

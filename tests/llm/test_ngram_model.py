@@ -53,7 +53,7 @@ def test_losses_match_the_definition(spark, texts, monkeypatch):
     docs = spark.createDataFrame([(i % 50, t, "en", 3, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     learned = [t for t in texts if t][:50]
     model = ngram_model.ngram_model(spark.createDataFrame([(t,) for t in learned], "text string"))
-    got = ngram_model.with_loss(docs.select("doc_id", "text"), model).collect()
+    got = ngram_model.with_loss(docs.select("doc_id", "text"), model, ngram_model.all_chars(docs)).collect()
     want = [(i % 50, len(t or ""), plain_loss(t or "", [x for x in learned if ngram_model.half_of(x) != ngram_model.half_of(t or "")])) for i, t in enumerate(texts)]
     assert len(got) == len(want) and model.count() > 3
     for row, (doc_id, chars, loss) in zip(sorted(got), sorted(want)):
