@@ -27,7 +27,7 @@ ORDER = 6
 #: The chances are spread over so many characters, seen or not.
 CHARACTERS = 65_536
 #: Texts of about so many characters are scored together, and n-grams stored together.
-BLOCK_CHARS, SHARD_NGRAMS = 32_000_000, 250_000
+BLOCK_CHARS, SHARD_NGRAMS = 8_000_000, 250_000
 #: Characters worked on at a time, unless one text is longer.
 CHUNK_CHARS = 2_000_000
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
