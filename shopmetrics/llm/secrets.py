@@ -32,8 +32,8 @@ _GAPS = rf"{_GAP}(?:\n{_GAP})*+"
 #: its headers and long runs of base64, the shorter run after them, and whole lines of base64 that follow.
 #: All repeated groups are possessive, so that long keys do not need a deep stack.
 _PRIVATE_KEY = (
-    "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
-    "(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    "-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+    "(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
     rf"|(?:(?:{_GAPS}[A-Z][A-Za-z-]*+:[^\r\n\\]*+)*+(?:{_GAPS}[A-Za-z0-9+/=]{{16,}}+)++(?:{_GAP}\n?{_GAP}[A-Za-z0-9+/=]++)?+)?+"
     rf"(?:{_GAP}\n{_GAP}[A-Za-z0-9+/=]++(?![^\r\n]))*+)"
 )
@@ -46,6 +46,9 @@ RULES = [
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", ".*", False),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}", ".*", False),
     Rule("code_token", "gh[opsu]_[A-Za-z0-9]{36,}", ".*", False),
+    Rule("access_token", "github_pat_[A-Za-z0-9_]{20,}", ".*", False),
+    Rule("cloud_key", r"""(?i:secret_?access_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/]{40}""", ".*", False),
+    Rule("bearer", r"(?i:bearer)\x20+[A-Za-z0-9._~+/-]{16,}=*", ".*", False),
 ]
 MASK = "[secret]"
 
