@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ ORDER = 6
 #: The chances are spread over so many characters, seen or not.
 CHARACTERS = 65_536
 #: Texts of about so many characters are scored together, and n-grams stored together.
-BLOCK_CHARS, SHARD_NGRAMS = 8_000_000, 250_000
+BLOCK_CHARS, SHARD_NGRAMS = 24_000_000, 250_000
 #: Characters worked on at a time, unless one text is longer.
 CHUNK_CHARS = 2_000_000
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_POWERS = [np.uint64(pow(int(_BASE), k, 2**64)) for k in range(12)]
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
 def half_of(text: str) -> int:
@@ -39,56 +41,73 @@ def half_of(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+def _mixed(code_points: np.ndarray) -> np.ndarray:
+    symbols = (code_points + np.uint64(1)) * _BASE
+    return (symbols ^ (symbols >> np.uint64(29))) * _MIX
+
+
+def _roots(halves: np.ndarray) -> np.ndarray:
+    return (halves.astype(np.uint64) + np.uint64(1)) * _MIX
+
+
+def gram_hashes(grams: list[str], halves: np.ndarray) -> np.ndarray:
+    """The hash of each n-gram, which depends on its characters and its half."""
+    lengths = np.fromiter(map(len, grams), np.int64, len(grams))
+    symbols, starts, found = _mixed(_code_points("".join(grams))), lengths.cumsum() - lengths, _roots(halves)
+    for j in range(lengths.max(initial=0)):
+        longer = lengths > j
+        found[longer] = found[longer] * _BASE + symbols[starts[longer] + j]
+    return found
+
+
+def _different(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each of ``values``, equal where they are, then the value and one of ``places`` for each number."""
+    numbers, found = pd.factorize(values)
+    one = np.empty(len(found), np.int32)
+    one[numbers := numbers.astype(np.int32)] = places
+    return numbers, found, one
+
+
+class Grams(NamedTuple):
+    """The different n-grams of one length: their hashes, and the numbers of the n-grams one shorter that they begin and end with."""
+
+    hashes: np.ndarray
+    before: np.ndarray
+    shorter: np.ndarray
+
+
 class Characters:
-    """Texts in one row of characters, with line breaks before each, and hashes of the n-grams in it.
+    """The n-grams of up to ``order`` characters that end at each character of ``texts``; line breaks go before each text.
 
-    ``places`` has the places of the texts' own characters.  The hash of an n-gram depends on its characters and
-    on the half its text belongs to.
+    ``numbers`` has the number of the longest n-gram at each character, ``lengths`` the characters of each text,
+    and ``levels`` the n-grams by length, the longest first.  ``longest`` lists the longest as text.
     """
 
-    def __init__(self, texts: list[str], halves: Iterable[int], order: int = 1):
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.order = order
-        self.whole = "".join("\n" * order + t for t in texts)
-        self.places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * order, lengths)
-        symbols = np.frombuffer(self.whole.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        symbols += np.uint64(1)
-        symbols *= _BASE
-        symbols ^= symbols >> np.uint64(29)
-        symbols *= _MIX
-        self.symbols = symbols
-        self.halves = np.repeat(np.fromiter(halves, np.uint8, len(texts)), lengths + order)
-
-    def hashes(self, places: np.ndarray, k: int) -> np.ndarray:
-        """The hash of the ``k`` characters that end at each of ``places``."""
-        found = (self.halves[places] + np.uint64(1)) * _MIX
-        for j in range(k):
-            found += self.symbols[places - j] * _POWERS[j]
-        return found
-
-    def longest(self) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each place, equal for equal n-grams of ``order`` characters, and one place for each number."""
-        found = self.symbols.copy()
-        for j in range(1, self.order):
-            found[j:] += self.symbols[:-j] * _POWERS[j]
-        found += self.halves * _MIX
-        return _different(found[self.places], self.places)
-
-    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """What ``longest`` gives, then the same for each shorter length: a number for each n-gram one longer, and a place for each number."""
-        levels = [self.longest()]
-        for k in range(self.order - 1, -1, -1):
-            places = levels[-1][1]
-            levels.append(_different(self.hashes(places, k), places))
-        return levels
-
-
-def _different(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each of ``values``, equal where they are, and one of ``places`` for each number."""
-    numbers, found = pd.factorize(values)
-    one = np.empty(len(found), np.int64)
-    one[numbers] = places
-    return numbers, one
+    def __init__(self, texts: list[str], halves: Iterable[int], order: int, spell: bool = False):
+        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        row = "".join("\n" * order + t for t in texts)
+        symbols, roots = _mixed(_code_points(row)), _roots(np.fromiter(halves, np.int32, len(texts)))
+        real = np.ones(len(row), bool)
+        real[((self.lengths + order).cumsum() - self.lengths)[:, None] - np.arange(1, order + 1)] = False
+        roots, places = np.repeat(roots, self.lengths + order), np.flatnonzero(real).astype(np.int32)
+        hashes = roots.copy()
+        for _ in range(order):
+            hashes[1:] = hashes[:-1] * _BASE + symbols[1:]
+        self.numbers, hashes, places = _different(hashes[places], places)
+        self.longest = [row[at - order + 1 : at + 1] for at in places.tolist()] if spell else []
+        self.levels = []
+        for k in range(order, 0, -1):
+            power = np.uint64(pow(int(_BASE), k - 1, 2**64))
+            before = (hashes - symbols[places]) * _INVERSE
+            shorter = hashes - (symbols[places - (k - 1)] + roots[places] * (_BASE - np.uint64(1))) * power
+            numbers, fewer, one = _different(np.concatenate([before, shorter]), np.concatenate([places - 1, places]))
+            self.levels.append(Grams(hashes, numbers[: len(hashes)], numbers[len(hashes) :]))
+            hashes, places = fewer, one
+        self.levels.append(Grams(hashes, numbers[:0], numbers[:0]))
 
 
 def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
@@ -105,10 +124,11 @@ def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
 
 def _counted(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for texts in chunks(t.as_py() for batch in batches for t in batch.column(0)):
-        row = Characters(texts, map(half_of, texts), order)
-        numbers, one = row.longest()
-        grams = [row.whole[at - order + 1 : at + 1] for at in one.tolist()]
-        yield pa.RecordBatch.from_arrays([pa.array(row.halves[one].astype(np.int32)), pa.array(grams, pa.string()), pa.array(np.bincount(numbers, minlength=len(one)))], ["half", "gram", "n"])
+        for half in range(2):
+            own = [t for t in texts if half_of(t) == half]
+            if own:
+                row = Characters(own, [half] * len(own), order, spell=True)
+                yield pa.RecordBatch.from_arrays([pa.array([half] * len(row.longest), pa.int32()), pa.array(row.longest, pa.string()), pa.array(np.bincount(row.numbers))], ["half", "gram", "n"])
 
 
 def ngram_chances(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -145,11 +165,7 @@ def ngram_model(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = Characters(batch["gram"].to_pylist(), batch["half"].to_pylist())
-            lengths = batch["k"].to_numpy()
-            ends, codes = (lengths + 1).cumsum() - 1, np.empty(len(batch), np.uint64)
-            for k in np.unique(lengths):
-                codes[lengths == k] = row.hashes(ends[lengths == k], k)
+            codes = gram_hashes(batch["gram"].to_pylist(), batch["half"].to_numpy())
             own, rest = (short(batch[c].to_numpy()).astype(np.int32) for c in ("own", "rest"))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_shard(codes, shards), codes.view(np.int64), own, rest)], ["shard", "gram", "own", "rest"])
 
@@ -159,7 +175,7 @@ def ngram_model(texts: DataFrame, order: int = ORDER) -> DataFrame:
         values = (grams[order], *(rows[c].to_numpy()[order].astype(np.uint16) for c in ("own", "rest")))
         return pa.table({"shard": rows["shard"][:1], "shards": pa.array([shards], pa.int64()), **{n: pa.array([v.tobytes()]) for n, v in zip(("grams", "own", "rest"), values)}})
 
-    placed = chances.withColumn("k", F.length("gram")).mapInArrow(hashed, "shard long, gram long, own int, rest int")
+    placed = chances.mapInArrow(hashed, "shard long, gram long, own int, rest int")
     return written(placed.groupBy("shard").applyInArrow(pack, "shard long, shards long, grams binary, own binary, rest binary"), "ngram-model")
 
 
@@ -176,32 +192,49 @@ def _long(values: bytes) -> np.ndarray:
     return (np.frombuffer(values, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
 
 
-def _questions(texts: list[str], order: int) -> np.ndarray:
-    """Hashes of all n-grams that the chances of ``texts`` depend on, in order."""
-    found = [np.empty(0, np.uint64)]
-    for part in chunks(texts):
-        row = Characters(part, (1 - half_of(t) for t in part), order)
-        found += [row.hashes(places, order - i) for i, (_, places) in enumerate(row.levels())]
-        before = np.unique(row.halves, return_index=True)[1] + order - 1  # what goes before a text is the same for all of a half
-        found += [row.hashes(before, k) for k in range(order)]
-    return np.sort(pd.unique(np.concatenate(found)))
+def _asked(texts: Iterable[str], order: int) -> Iterator[Characters]:
+    """The n-grams of ``texts`` in the half that has not counted them."""
+    return (Characters(part, (1 - half_of(t) for t in part), order) for part in chunks(texts))
+
 
+def _questions(rows: Iterable[Characters]) -> np.ndarray:
+    """Hashes of all n-grams that the chances of ``rows`` depend on, in order."""
+    found, new = np.empty(0, np.uint64), []
+    for row in rows:
+        new += [level.hashes for level in row.levels]
+        if sum(map(len, new)) > CHUNK_CHARS:
+            found, new = pd.unique(np.concatenate([found, *new])), []
+    return np.sort(pd.unique(np.concatenate([found, *new])))
 
-def _loss(texts: list[str], grams: np.ndarray, own: np.ndarray, rest: np.ndarray, order: int) -> np.ndarray:
+
+def _loss(rows: Iterable[Characters], grams: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
     """The negative log probability of each text, given the model's answers for ``grams``."""
     sums, at = [np.empty(0)], pd.Index(grams)
-    for part in chunks(texts):
-        row = Characters(part, (1 - half_of(t) for t in part), order)
-        levels = row.levels()
-        chance = np.full(len(levels[-1][1]), 1 / CHARACTERS)
-        for k in range(1, order + 1):
-            shorter, places = levels[order - k + 1][0], levels[order - k][1]
-            chance = own[at.get_indexer(row.hashes(places, k))] + rest[at.get_indexer(row.hashes(places - 1, k - 1))] * chance[shorter]
-        lengths = np.fromiter(map(len, part), np.int64, len(part))
-        sums.append(np.bincount(np.repeat(np.arange(len(part)), lengths), -np.log(chance)[levels[0][0]], len(part)))
+    for row in rows:
+        shortest, *longer = reversed(row.levels)
+        chance, found = np.full(len(shortest.hashes), 1 / CHARACTERS), at.get_indexer(shortest.hashes)
+        for level in longer:
+            left, found = rest[found], at.get_indexer(level.hashes)
+            chance = own[found] + left[level.before] * chance[level.shorter]
+        sums.append(np.bincount(np.repeat(np.arange(len(row.lengths)), row.lengths), -np.log(chance)[row.numbers], len(row.lengths)))
     return np.concatenate(sums)
 
 
+def _unpacked(column: pa.ChunkedArray) -> Iterator[str]:
+    reader = zstandard.ZstdDecompressor()
+    return (reader.decompress(v.as_py()).decode("utf-8", "surrogatepass") for v in column)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column ``text`` compressed, and its length as ``chars``."""
+    writer = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        texts = [t.as_py() for t in batch["text"]]
+        packed = pa.array([writer.compress(t.encode("utf-8", "surrogatepass")) for t in texts], pa.binary())
+        yield batch.set_column(at, "text", packed).append_column("chars", pa.array(map(len, texts), pa.int64()))
+
+
 def all_chars(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.length("text"))).first()[0] or 0
 
@@ -218,10 +251,12 @@ def with_loss(documents: DataFrame, model: DataFrame, chars: int, order: int = O
     blocks = int(1 + chars // BLOCK_CHARS)
     tasks = min(blocks, max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // 8))
     kept = [c for c in documents.columns if c != "text"]
-    placed = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("block", F.pmod(F.xxhash64("text", *kept), F.lit(blocks))).repartition(tasks, "block")
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"]
+    rows = documents.select(*kept, F.coalesce("text", F.lit("")).alias("text")).withColumn("block", F.pmod(F.xxhash64("text", *kept), F.lit(blocks)))
+    placed = rows.mapInArrow(_packed, ", ".join([*columns, "text binary, block long, chars long"])).repartition(tasks, "block")
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams = _questions(rows["text"].to_pylist(), order)
+        grams = _questions(_asked(_unpacked(rows["text"]), order))
         shard = _shard(grams, shards)
         asked = [(int(s), grams[shard == s].tobytes()) for s in np.unique(shard)]
         return pa.table({
@@ -244,22 +279,20 @@ def with_loss(documents: DataFrame, model: DataFrame, chars: int, order: int = O
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (row["block"], row["shard"], *answers)], ["block", "shard", "own", "rest"])
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = rows["text"].to_pylist()
-        grams = _questions(texts, order)
+        asked = list(_asked(_unpacked(rows["text"]), order))
+        grams = _questions(asked)
         own, rest = np.zeros(len(grams), np.float32), np.ones(len(grams), np.float32)
         shard = _shard(grams, shards)
         for row in answers.to_pylist():
             own[shard == row["shard"]], rest[shard == row["shard"]] = (_long(row[c]) for c in ("own", "rest"))
-        scored = rows.select(kept).append_column("chars", pa.array(map(len, texts), pa.int64()))
-        return scored.append_column("loss", pa.array(_loss(texts, grams, own, rest, order)))
+        return rows.select([*kept, "chars"]).append_column("loss", pa.array(_loss(asked, grams, own, rest)))
 
     asked = placed.groupBy("block").applyInArrow(ask, "shard long, block long, grams binary, own binary, rest binary")
     stored = model.select("shard", F.lit(None).cast("long").alias("block"), "grams", "own", "rest")
     # The stored row of a shard comes before the questions to it, which then pass one by one.
     met = stored.union(asked).repartition("shard").sortWithinPartitions("shard", F.col("block").asc_nulls_first())
     answers = met.mapInArrow(answer, "block long, shard long, own binary, rest binary")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"), "chars long", "loss double"])
-    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, schema)
+    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, ", ".join([*columns, "chars long, loss double"]))
 
 
 #: A range is as much wider for a text of so many characters as if the median went before it for as many.
