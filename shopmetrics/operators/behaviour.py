@@ -55,6 +55,29 @@ def page_flow(records: DataFrame) -> DataFrame:
     )
 
 
+def purchase_funnel(records: DataFrame, pages: list[str], gap_ms: int = GAP_MS) -> DataFrame:
+    """Per day and step, the visits that saw the first ``step`` of ``pages`` one after the other, and their devices.
+
+    Views meet their visit by device and hour, so a busy device is spread over many tasks.
+    """
+    span = max(gap_ms, TM.MS_PER_HOUR)
+    hours = F.explode(F.sequence(F.floor(F.col("start_ts") / span), F.floor(F.col("end_ts") / span)))
+    visits = app_sessions(records, gap_ms).select("mid", "start_ts", "end_ts", hours.alias("span"))
+    viewed = L.parse_records(records).where((F.col("route") == "event") & F.col("page_id").isin(pages) & L.has_valid_time())
+    views = viewed.select("mid", "ts", "page_id", F.floor(F.col("ts") / span).alias("span")).distinct()
+    seen = visits.join(views.withColumnRenamed("mid", "_mid").withColumnRenamed("span", "_span"), (F.col("mid") == F.col("_mid")) & (F.col("span") == F.col("_span")) & F.col("ts").between(F.col("start_ts"), F.col("end_ts")), "left")
+
+    earlier = Window.partitionBy("mid", "start_ts").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    seen, steps = seen.withColumn("_0", F.lit(True)), range(1, len(pages) + 1)
+    for k in steps:
+        before = F.col("_0") if k == 1 else F.coalesce(F.max(f"_{k - 1}").over(earlier), F.lit(False))
+        seen = seen.withColumn(f"_{k}", F.coalesce(F.col("page_id") == pages[k - 1], F.lit(False)) & before)
+    reached = seen.groupBy("mid", "start_ts").agg(*(F.max(f"_{k}").alias(f"_{k}") for k in steps))
+    by_device = reached.groupBy(TM.day_string(F.col("start_ts")).alias("dt"), "mid").agg(*(F.count_if(f"_{k}").alias(f"_{k}") for k in steps))
+    daily = by_device.groupBy("dt").agg(F.array(*(F.struct(F.lit(k).alias("step"), F.lit(pages[k - 1]).alias("page_id"), F.sum(f"_{k}").alias("visits"), F.count_if(F.col(f"_{k}") > 0).alias("devices")) for k in steps)).alias("steps"))
+    return daily.select("dt", F.inline("steps"))
+
+
 def sku_views(records: DataFrame, page: str = "good_detail") -> DataFrame:
     """``sku, views, devices``: how often each product id, as text, was in the list of a product page.
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopmetrics.functions import time as TM
+from shopmetrics.operators import accounts as AC
 from shopmetrics.operators import behaviour as B
+from shopmetrics.operators import forecast as FC
 from shopmetrics.operators import logs as L
 from shopmetrics.plans.logs import LAUNCHES_SQL, RECORDS_SQL
 from shopmetrics.plans.sales import SALE_DETAIL_SQL, sale_detail
@@ -31,6 +35,24 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.user_retention(L.launches(read_log_records(spark, data_dir)), read_table(spark, data_dir, "dau_history"))
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str, pages: tuple[str, ...] = ("good_detail", "cart", "trade", "payment"), gap_minutes: int = 30) -> DataFrame:
+    """How many visits get from a product page to payment."""
+    return B.purchase_funnel(read_log_records(spark, data_dir), list(pages), gap_minutes * 60_000)
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices tied together by shared users, over logs and stored facts."""
+    launches = L.launches(read_log_records(spark, data_dir)).select("mid", "uid")
+    return AC.linked_accounts(launches.union(read_table(spark, data_dir, "dau_history").select("mid", "uid")))
+
+
+def return_forecast(spark: SparkSession, data_dir: str, c: str = "2026-06-21") -> DataFrame:
+    """The chance of each device known on day ``c`` to launch again within a week, and whether it did."""
+    launches = L.launches(read_log_records(spark, data_dir), keep_arrival=True)
+    history = read_table(spark, data_dir, "dau_history").select("mid", "dt", F.col("dt").alias("arrived"))
+    return FC.return_forecast(launches.select("mid", "dt", TM.utc_day_of_timestamp(F.col("timestamp")).alias("arrived")).union(history), TM.check_date(c))
+
+
 # Reference SQL (DuckDB) for the same queries.
 
 _TIMED = """ts IS NOT NULL AND ts >= -62135596800000 AND ts <= epoch_us("timestamp") // 1000 + 3600000"""
@@ -52,6 +74,20 @@ _PAGES = RECORDS_SQL + """, pages AS (
   FROM pages
 )"""
 
+PURCHASE_FUNNEL_SQL = _PAGES + ", visits AS (" + APP_SESSIONS_SQL.removeprefix(RECORDS_SQL).lstrip(", ").replace("seen AS", "WITH seen AS", 1) + f"""
+), views AS (
+  SELECT DISTINCT v.mid, v.start_ts, w.ts, w.page_id FROM visits v JOIN viewed w ON w.mid = v.mid AND w.ts BETWEEN v.start_ts AND v.end_ts WHERE {_TIMED}
+), one AS (SELECT mid, start_ts, min(ts) AS ts FROM views WHERE page_id = 'good_detail' GROUP BY ALL
+), two AS (SELECT mid, start_ts, min(w.ts) AS ts FROM one o JOIN views w USING (mid, start_ts) WHERE w.ts > o.ts AND page_id = 'cart' GROUP BY ALL
+), three AS (SELECT mid, start_ts, min(w.ts) AS ts FROM two o JOIN views w USING (mid, start_ts) WHERE w.ts > o.ts AND page_id = 'trade' GROUP BY ALL
+), four AS (SELECT mid, start_ts, min(w.ts) AS ts FROM three o JOIN views w USING (mid, start_ts) WHERE w.ts > o.ts AND page_id = 'payment' GROUP BY ALL
+), reached AS (
+  SELECT 1 AS step, * FROM one UNION ALL SELECT 2, * FROM two UNION ALL SELECT 3, * FROM three UNION ALL SELECT 4, * FROM four
+), days AS (SELECT DISTINCT strftime(make_timestamp(start_ts * 1000), '%Y-%m-%d') AS dt FROM visits)
+SELECT d.dt, s.step, s.page_id, count(r.mid) AS visits, count(DISTINCT r.mid) AS devices
+FROM days d CROSS JOIN (VALUES (1, 'good_detail'), (2, 'cart'), (3, 'trade'), (4, 'payment')) s(step, page_id)
+LEFT JOIN reached r ON r.step = s.step AND strftime(make_timestamp(r.start_ts * 1000), '%Y-%m-%d') = d.dt GROUP BY ALL"""
+
 PAGE_FLOW_SQL = _PAGES + f"""
 SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS dt, last_page_id, page_id, count(*) AS views,
   count(DISTINCT nullif(mid, '')) AS devices, coalesce(sum(during_time), 0) AS during_time

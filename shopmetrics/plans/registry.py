@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.plans import activity, behaviour, dashboard, jobs, logs, sales, search, upkeep
+from shopmetrics.plans import activity, behaviour, dashboard, jobs, logs, orders, sales, search, upkeep
 
 Query = Callable[..., DataFrame]
 
@@ -46,6 +46,11 @@ QUERIES: dict[str, Query] = {
     "page_flow": behaviour.page_flow,
     "sku_views_to_sales": behaviour.sku_views_to_sales,
     "user_retention": behaviour.user_retention,
+    "purchase_funnel": behaviour.purchase_funnel,
+    "linked_accounts": behaviour.linked_accounts,
+    "return_forecast": behaviour.return_forecast,
+    "bought_together": orders.bought_together,
+    "sales_by_channel": orders.sales_by_channel,
     # Jobs that write
     "user_first_launch": upkeep.user_first_launch,
     "collect_app_logs": jobs.collect_app_logs,
