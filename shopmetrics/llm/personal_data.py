@@ -46,7 +46,8 @@ def _is_card(span: str) -> bool:
 
 
 def _is_account(span: str) -> bool:
-    return 15 <= len(a := span.replace(" ", "")) <= 34 and mod97_valid(a)
+    """Most of an account number is digits, which tells it from words that pass the checksum by chance."""
+    return 15 <= len(a := span.replace(" ", "")) <= 34 and 2 * len(_digits(a)) >= len(a) and mod97_valid(a)
 
 
 def _is_social_number(span: str) -> bool:
@@ -74,7 +75,7 @@ KINDS = [
     Kind("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_address, True, 0.6, _near("ip|address|host|server|login")),
     Kind("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card, True, 0.8, _near("card|visa|credit|payment|pay")),
     Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 10 <= len(_digits(s)) <= 15, True, 0.6, _near("phone|call|tel|mobile|fax|cell")),
-    Kind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _is_account, False, 0.7, _near("iban|account|bank|konto|compte|cuenta")),
+    Kind("iban", re.compile(r"(?:[A-Z]{2}|[a-z]{2})[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?"), _is_account, False, 0.7, _near("iban|account|bank|konto|compte|cuenta")),
     Kind("ssn", re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"), _is_social_number, False, 0.3, _near("ssn|social security|tax")),
 ]
 #: Numbers near these words are seldom personal.
@@ -99,6 +100,23 @@ def _emails(text: str, domain: re.Pattern) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+#: Where an account number may start.
+ACCOUNT_START = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{2}[0-9]{2}")
+
+
+def _accounts(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The longest run of whole groups from each start that passes the checksum; words that follow a number are left out."""
+    done = 0
+    for start in (m.start() for m in ACCOUNT_START.finditer(text)):
+        found = start >= done and pattern.match(text, start)
+        end = found.end() if found else start
+        while end > start and (text[end : end + 1].isalnum() or not _is_account(text[start:end])):
+            end = max(start, text.rfind(" ", start, end))
+        if end > start:
+            yield start, end
+            done = end
+
+
 class Span(NamedTuple):
     kind: str
     start: int  # in code points
@@ -110,7 +128,8 @@ def personal_spans(text: str) -> list[Span]:
     """The confirmed spans by start, then in the order of ``KINDS``; spans of different kinds may overlap."""
     found = []
     for order, kind in enumerate(KINDS):
-        places = _emails(text, kind.pattern) if kind.name == "email" else (m.span() for m in kind.pattern.finditer(text))
+        search = {"email": _emails, "iban": _accounts}.get(kind.name)
+        places = search(text, kind.pattern) if search else (m.span() for m in kind.pattern.finditer(text))
         for start, end in places:
             if not kind.confirm(text[start:end]):
                 continue
