@@ -43,7 +43,22 @@ TEMPLATES = [
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     Template("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     Template("cc0", "dedicated to the public domain under cc0", "cc0"),
+    Template("agpl", "gnu affero general public license"),
+    Template("bsd", "bsd 2 clause license"),
+    Template("bsd", "bsd 3 clause license"),
+    Template("cc-by-sa", "cc by sa"),
+    Template("cc-by-sa", "creative commons attribution sharealike"),
+    Template("epl", "eclipse public license"),
+    Template("lgpl", "gnu lesser general public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
+#: Labels of short identifiers, as they stand in a source file's licence line.
+IDENTIFIERS = {
+    "agpl 3 0": "agpl", "apache 2 0": "apache-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "cc by 4 0": "cc-by", "cc by sa 4 0": "cc-by-sa",
+    "cc0 1 0": "cc0", "epl 2 0": "epl", "gpl 2 0": "gpl", "gpl 3 0": "gpl", "isc": "isc", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "mit": "mit",
+    "mpl 2 0": "mpl-2", "unlicense": "unlicense",
+}
+TEMPLATES += [Template(label, f"spdx license identifier {name}") for name, label in IDENTIFIERS.items()]
 
 
 def words_of(text: str) -> list[str]:
@@ -99,7 +114,7 @@ class LicenseIndex:
                     continue
                 agreeing = sum(self.rarity[w] for k, w in enumerate(wanted) if 0 <= start + k < len(words) and words[start + k] == w)
                 share = agreeing / sum(self.rarity[w] for w in wanted)
-                if share >= MIN_SHARE and f" {t.key_phrase} " in f" {' '.join(here)} ":
+                if share >= MIN_SHARE and f" {t.key_phrase or t.text} " in f" {' '.join(here)} ":
                     found[t, start] = Match(t.label, max(0, start), share, False)
         return sorted(found.values(), key=lambda m: (m.start, m.label))
 
