@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.operators.logs import once_each
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
 
 
@@ -24,7 +26,7 @@ def records_from_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
 
 def read_from_offsets(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Distinct records from the marks on, with their own columns."""
-    return records_from_marks(records.select(*RECORD_COLUMNS), marks).select(*RECORD_COLUMNS).distinct()
+    return once_each(records_from_marks(records.select(*RECORD_COLUMNS), marks).select(*RECORD_COLUMNS))
 
 
 def next_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
