@@ -41,7 +41,7 @@ def write_routed(records: DataFrame, out: str) -> None:
     their reason.  One parse and one write; the written table then serves
     every later step of the job, which cuts the lineage without another copy.
     """
-    routed = L.with_destination(L.routed_records(records, keep_value=True)).hint("rebalance", "dest")
+    routed = L.with_destination(L.routed_records(records, keep_value=True))
     routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dest").parquet(out)
 
 
@@ -50,9 +50,9 @@ def read_routed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def write_archive(routed: DataFrame, out: str) -> None:
-    """Every parsed log text verbatim, as text files partitioned by arrival day."""
+    """Every parsed log text verbatim, as gzipped text files partitioned by arrival day."""
     kept = routed.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt").hint("rebalance", "ingest_dt")
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_dt").text(out)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_dt").text(out, compression="gzip")
 
 
 def collect_app_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ arrival-day archive or the quarantine, continuously and restartably.
 
 Each record is stored once, however late it is read (see ``deliveries``).
 ``routed`` holds the records by arrival day and destination: the two topic
-folders and the quarantine.  ``archive`` holds the texts by arrival day.
+folders and the quarantine.  ``archive`` holds the texts by arrival day, gzipped.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def start_collector(records: DataFrame, out: str, checkpoint: str, trigger: dict
 
     def archive(stored: DataFrame, batch_id: int) -> None:
         kept = stored.where(F.col("dest") != L.QUARANTINE).select("value", "ingest_dt")
-        D.replace_batch(kept, batch_id, ["ingest_dt"]).text(f"{out}/archive")
+        D.replace_batch(kept, batch_id, ["ingest_dt"]).text(f"{out}/archive", compression="gzip")
 
     D.create_table(records.sparkSession, f"{out}/routed", L.ROUTED_SCHEMA)
     return (
