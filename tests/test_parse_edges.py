@@ -71,3 +71,16 @@ def test_text_is_kept_exactly(spark):
     recs = spark.createDataFrame([("t", 0, 0, None, value, ARRIVAL)], SCHEMAS["log_records"])
     row = L.parse_logs(recs).collect()[0]
     assert (row.md, row.ba, row.has_start) == ("Lumo Ｘ3 Pro", "éé", True)
+
+
+def test_only_texts_that_can_have_a_start_member_are_parsed_for_launches(spark):
+    values = [
+        '{"common":{"mid":"m"},"page":{"page_id":"home"},"ts":1}',
+        '{"common":{"mid":"m"},"start":{},"ts":1}',
+        '{"common":{"mid":"m"},"\\u0073tart":{},"ts":1}',
+        '{"common":{"mid":"m"},"page":{"page_id":"start"},"ts":1}',
+        None,
+    ]
+    records = spark.createDataFrame([("t", 0, i, None, v, ARRIVAL) for i, v in enumerate(values)], SCHEMAS["log_records"])
+    assert sorted(r.offset for r in L.may_be_launches(records).collect()) == [1, 2, 3]
+    assert sorted(r.offset for r in L.launches(records).collect()) == [1, 2]
