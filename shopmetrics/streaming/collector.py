@@ -16,7 +16,7 @@ from shopmetrics.operators import logs as L
 from shopmetrics.streaming import deliveries as D
 
 
-def routed_stream(records: DataFrame) -> DataFrame:
+def routed(records: DataFrame) -> DataFrame:
     """Every delivery in the at-rest layout, with its arrival day and text."""
     return L.with_destination(L.with_ingest_day(L.parse_records(records, keep_value=True)))
 
@@ -30,8 +30,7 @@ def start_collector(records: DataFrame, out: str, checkpoint: str, trigger: dict
 
     D.create_table(records.sparkSession, f"{out}/routed", L.ROUTED_SCHEMA)
     return (
-        routed_stream(records)
-        .writeStream.foreachBatch(D.store_new(f"{out}/routed", L.ROUTED_SCHEMA, ["ingest_dt", "dest"], archive))
+        records.writeStream.foreachBatch(D.store_new(f"{out}/routed", L.ROUTED_SCHEMA, ["ingest_dt", "dest"], routed, archive))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "3 seconds"}))
         .start()

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.operators.logs import RECORD_KEY
+from shopmetrics.operators.logs import RECORD_KEY, with_ingest_day
 
 
 def create_table(spark: SparkSession, path: str, schema: str) -> None:
@@ -32,23 +32,29 @@ def replace_batch(rows: DataFrame, batch_id: int, by: list[str]):
     return writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch")
 
 
-def store_new(path: str, schema: str, by: list[str], then: Callable[[DataFrame, int], None] | None = None):
+def store_new(
+    path: str,
+    schema: str,
+    by: list[str],
+    parse: Callable[[DataFrame], DataFrame],
+    then: Callable[[DataFrame, int], None] | None = None,
+):
     """A ``foreachBatch`` function that appends the records that no earlier batch has stored.
 
-    Records have their key and ``ingest_dt``.  ``then`` gets what was stored.
+    ``parse`` turns the batch's log records into rows of the table, with their
+    key and ``ingest_dt``.  The arrival days come from the records themselves,
+    so that each is parsed once and no parsed text is kept in memory.  ``then``
+    gets what was stored.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            days = [r[0] for r in batch.select("ingest_dt").distinct().collect()]  # one row for each arrival day
-            stored = read_table(spark, path, schema).where(F.col("ingest_dt").isin(days))
-            earlier = stored.where(F.col("batch") < batch_id).select(*RECORD_KEY)
-            new = batch.dropDuplicates(RECORD_KEY).join(earlier, RECORD_KEY, "left_anti")
-            replace_batch(new, batch_id, by).parquet(path)
-        finally:
-            batch.unpersist()
+        days = [r[0] for r in with_ingest_day(batch).select("ingest_dt").distinct().collect()]  # one row for each arrival day
+        stored = read_table(spark, path, schema).where(F.col("ingest_dt").isin(days))
+        earlier = stored.where(F.col("batch") < batch_id).select(*RECORD_KEY)
+        # Copies meet before any are compared: sorting each input split first would drop next to nothing.
+        once = parse(batch).repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+        replace_batch(once.join(earlier, RECORD_KEY, "left_anti"), batch_id, by).parquet(path)
         if then:
             now = read_table(spark, path, schema).where(F.col("ingest_dt").isin(days) & (F.col("batch") == batch_id))
             then(now.drop("batch"), batch_id)

@@ -20,6 +20,7 @@ from shopmetrics.sources.topics import log_file_stream
 from shopmetrics.streaming import collector as SC
 from shopmetrics.streaming import counts as SN
 from shopmetrics.streaming import dau as SD
+from shopmetrics.streaming import deliveries as D
 from tests import logs_fixture as LF
 
 
@@ -138,6 +139,24 @@ def test_records_read_hours_late_are_kept(spark):
     assert [tuple(r) for r in SN.launch_counts(spark, f"{root}/keys").collect()] == [("2021-04-07", 4)]
 
 
+def test_a_batch_is_parsed_once_and_not_cached(spark, tmp_path):
+    parsed = []
+
+    def parse(batch):
+        parsed.append(batch.storageLevel.useMemory)
+        return SC.routed(batch)
+
+    store = D.store_new(f"{tmp_path}/t", L.ROUTED_SCHEMA, ["ingest_dt", "dest"], parse)
+    D.create_table(spark, f"{tmp_path}/t", L.ROUTED_SCHEMA)
+    recs = LF.records(spark)
+    store(recs.where("offset < 6"), 0)
+    store(recs, 1)
+    store(recs, 1)  # the same batch again, as after a failure
+    assert parsed == [False, False, False]
+    stored = D.read_table(spark, f"{tmp_path}/t", L.ROUTED_SCHEMA)
+    assert stored.count() == recs.select(*L.RECORD_KEY).distinct().count()
+
+
 def test_live_counters_match_batch(spark):
     feed = Feed(spark)
     root = feed.root
