@@ -7,15 +7,12 @@ hardly reads like language, below it text that repeats what everybody writes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.ngram_model import all_chars, chunks, ngram_model, with_loss, with_range
+from shopmetrics.llm.ngram_model import all_chars, few, ngram_model, with_loss, with_range
 from shopmetrics.llm.quality import trusted_labels
 from shopmetrics.llm.tables import read_documents, written
 
@@ -44,7 +41,7 @@ def repeated_words(words: list[list[bytes]]) -> np.ndarray:
     return np.bincount(owner, repeated, len(words)).astype(np.int64)
 
 
-def text_counts(texts: list[str]) -> list[np.ndarray]:
+def text_counts(texts: list[str]) -> dict[str, np.ndarray]:
     """The numbers of ``COUNTS`` for each text."""
     words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
     lines = [[line for line in t.split("\n") if line.strip(SPACES)] for t in texts]
@@ -54,22 +51,7 @@ def text_counts(texts: list[str]) -> list[np.ndarray]:
         [sum(map(t.count, SYMBOLS)) for t in texts],
         [len(x) - len(set(x)) for x in lines],
     ]
-    return [*(np.array(c, np.int64) for c in by_text), repeated_words(words)]
-
-
-def with_counts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and ``text`` of each row with its ``COUNTS``; a null text has no words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in chunks(t.as_py() or "" for t in batch["text"]):
-                rows = batch.slice(at, len(part))
-                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, text_counts(part))], [*rows.schema.names, *COUNTS])
-                at += len(part)
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(count, "doc_id long, lang string, text string, " + ", ".join(f"{c} long" for c in COUNTS))
+    return dict(zip(COUNTS, [*(np.array(c, np.int64) for c in by_text), repeated_words(words)]))
 
 
 def judge_documents(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -79,9 +61,11 @@ def judge_documents(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     from all documents of a language that pass the rules, so each language is held
     against its own texts, trusted or not.  Null and empty texts fail the rules; a null language is one of its own.
     """
-    learned = documents.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    learned = documents.join(few(trusted_ids.select("doc_id").distinct()), "doc_id", "left_semi")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    scored = written(with_loss(with_counts(documents), ngram_model(learned, ORDER), all_chars(documents), ORDER), "quality-rules").withColumn("base_failed", failed)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    scored = with_loss(rows, ngram_model(learned, ORDER), all_chars(documents), ORDER, COUNTS, text_counts)
+    scored = written(scored, "quality-rules").withColumn("base_failed", failed)
     judged = with_range(scored, ~F.col("base_failed"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "perplexity", "low", "high")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,3 +78,25 @@ def test_rules_match_the_definition(spark, texts):
 def test_rules_on_an_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality_rules.judge_documents(none, none).count() == 0
+
+
+def test_a_block_is_scored_in_little_memory():
+    rnd = np.random.default_rng(3)
+    words = ["".join(map(chr, rnd.integers(97, 123, n))) for n in rnd.integers(2, 9, 3000)]
+    texts = [" ".join(rnd.choice(words, 2000)) for _ in range(500)]
+    tracemalloc.start()
+    block = ngram_model.Block(texts, 5)
+    grams, places = block.questions(30)
+    losses = block.losses(np.zeros(len(grams), np.float32), np.ones(len(grams), np.float32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert losses == pytest.approx([len(t) * np.log(ngram_model.CHARACTERS) for t in texts])
+    assert peak < 40 * sum(map(len, texts)) and sorted(places) == list(range(len(grams)))
+
+
+def test_places_are_sent_in_few_bytes():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64)
+    places = np.sort(ngram_model._places(hashes, 1))
+    packed = ngram_model._packed_places(places)
+    assert len(packed) < 4 * len(places) and (ngram_model._numbers(packed, np.uint64).cumsum() == places).all()
+    assert len(ngram_model._numbers(ngram_model._packed_places(places[:0]), np.uint64)) == 0
