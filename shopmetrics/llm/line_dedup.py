@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.tables import read_documents, texts, written
+from shopmetrics.llm.tables import few, read_documents, texts, written
 
 MAX_EDITS = 2
 #: Shorter lines count as repeated only when they are equal: a few edits would change all of them.
@@ -51,9 +51,8 @@ def _counts_agree(a: str, b: str, edits: int) -> Column:
 
 def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """``a, b``: ids of different lines (``id``, ``line``) within ``edits`` edits, the shorter first."""
-    sized = lines.withColumn("n", F.char_length("line")).where(f"n >= {MIN_CHARS}").withColumn("letters", _letter_counts(F.col("line")))
+    sized = lines.withColumn("n", F.char_length("line")).where(f"n >= {MIN_CHARS}")
     own = [_entry(F.col("line"), F.col("n"), i, *_segment(F.col("n"), i, edits)) for i in range(edits + 1)]
-    index = sized.select("id", "letters", F.explode(F.array(*own)).alias("entry"))
     tried = []
     for less in range(edits + 1):
         shorter = F.col("n") - less
@@ -61,12 +60,21 @@ def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
             start, size = _segment(shorter, i, edits)
             # Edits before the segment shift it by at most i; those after it by what is left of the difference.
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                at = start + shift
-                tried.append(F.when((at >= 0) & (at + size <= F.col("n")), _entry(F.col("line"), shorter, i, at, size)))
-    probes = sized.select(F.col("id").alias("other"), F.col("letters").alias("others"), F.explode(F.array_distinct(F.array_compact(F.array(*tried)))).alias("entry"))
-    same = (index["entry"] == probes["entry"]) & (F.col("id") != F.col("other")) & _counts_agree("letters", "others", edits)
-    met = written(index.join(probes, same).select("id", "other").distinct(), "line-meetings")
-    left, right = lines.toDF("id", "x"), lines.toDF("other", "y")
+                if less or shift:  # the others are the line's own entries
+                    at = start + shift
+                    tried.append(F.when((at >= 0) & (at + size <= F.col("n")), _entry(F.col("line"), shorter, i, at, size)))
+    moved = F.array_distinct(F.array_compact(F.array(*tried)))
+    entries = written(sized.select("id", _letter_counts(F.col("line")).alias("letters"), F.array(*own).alias("own"), moved.alias("moved")), "line-entries")
+    index = entries.select("id", "letters", F.explode("own").alias("entry"))
+    pairs = []
+    for probes, differ in ((index, F.col("x.id") < F.col("y.id")), (entries.select("id", "letters", F.explode("moved").alias("entry")), F.col("x.id") != F.col("y.id"))):
+        same = (F.col("x.entry") == F.col("y.entry")) & differ & _counts_agree("x.letters", "y.letters", edits)
+        pairs.append(index.alias("x").join(probes.alias("y"), same).select(F.col("x.id").alias("id"), F.col("y.id").alias("other")))
+    met = written(pairs[0].union(pairs[1]).distinct(), "line-meetings")
+    # Few lines meet another one, and only their texts are needed.
+    compared = few(met.select("id").union(met.select("other")).distinct())
+    held = written(lines.join(compared, "id", "left_semi").dropDuplicates(["id"]), "line-compared")
+    left, right = held.toDF("id", "x"), held.toDF("other", "y")
     return met.join(left, "id").join(right, "other").where(F.levenshtein("x", "y", edits) >= 0).select(F.col("id").alias("a"), F.col("other").alias("b"))
 
 
@@ -80,9 +88,11 @@ def repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     every = texts(documents).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", F.trim("line")).where("line != ''")
     every = every.withColumn("id", F.xxhash64("line"))
-    firsts = every.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"), F.count("*").alias("n"))
-    firsts = written(firsts, "lines")
-    pairs = near_pairs(firsts.select("id", "line"), edits)
+    firsts = written(every.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")), "lines")
+    # Most lines stand only once, so their texts are read where they are; of the others, the first one counts.
+    often = few(firsts.where("n > 1").select("id", "first"))
+    different = every.join(often, "id", "left").where(F.col("first").isNull() | F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
+    pairs = near_pairs(different.select("id", "line"), edits)
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
     place = firsts.select("id", "first")
     earlier = both.join(place.toDF("a", "first"), "a").join(place.toDF("b", "before"), "b").where("before < first")

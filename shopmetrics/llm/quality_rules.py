@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.ngram_model import all_chars, few, ngram_model, with_loss, with_range
+from shopmetrics.llm.ngram_model import all_chars, ngram_model, with_loss, with_range
 from shopmetrics.llm.quality import trusted_labels
-from shopmetrics.llm.tables import read_documents, written
+from shopmetrics.llm.tables import few, read_documents, written
 
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
