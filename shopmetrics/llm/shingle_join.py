@@ -8,7 +8,8 @@ are the entries.  As one difference can undo several pairs, such a beginning is
 longer: it goes on until every possible set of differences leaves an entry whole.
 
 Documents that meet at an entry are compared with the first one there.  Those
-that this leaves in different groups are then compared with each other.
+that this leaves in different groups are then compared with some others, and at last
+those still in different groups with each other.
 Each set has a short string of parities, which tells most pairs apart at once;
 only the sets of the other pairs are compared in full.
 
@@ -36,6 +37,8 @@ BUCKETS = 1 << 20
 FREQUENT_SHARE = 2.0**-18
 #: A group is compared in blocks of about so many sets, and of about so many shingles at most.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
+#: So many partners of a set are tried at an entry before all of them are.
+PARTNERS = 4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -269,18 +272,20 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     pairs = met.select(F.col("first.id").alias("a"), F.col("id").alias("b"), "size", F.col("first.size").alias("other")).where(f"a < b and {alike}")
     links = written(_verified(written(_maybe_alike(pairs.select("a", "b").distinct(), members, percent), "shingle-pairs"), docs, members, words, percent), "shingle-links")
 
-    groups = components(links)
-    placed = met.select("entry", "id", "size").join(groups, F.col("id") == F.col("node"), "left").select("entry", "id", "size", F.coalesce("component", "id").alias("of"))
-    mixed = placed.groupBy("entry").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x < y").select("entry")
     brief = members.where("brief is not null").dropDuplicates(["id"]).select("id", "brief")
-    apart = written(placed.join(mixed, "entry").join(brief, "id").select("entry", "id", "size", "of", "brief"), "shingle-apart")
     # The join itself leaves out most pairs, so that a large entry does not give all of its pairs.
     differ = " + ".join(f"bit_count(brief[{i}] ^ brief_b[{i}])" for i in range(4))
     close = f"({differ}) * {100 + percent} <= (size + other) * {100 - percent}"
-    other = apart.toDF("entry", "b", "other", "of_b", "brief_b")
-    pairs = apart.withColumnRenamed("id", "a").join(other, "entry").where(f"a < b and of != of_b and {alike} and {close}").select("a", "b").distinct()
-    pairs = written(_maybe_alike(pairs, members, percent), "shingle-pairs")
-    links = written(links.union(_verified(pairs, docs, members, words, percent)), "shingle-links")
+    # Some partners for each set bring most of a large group together; only what is still apart then meets all others.
+    for entries_left, tried in (("n > 1", f"pmod(xxhash64(a, b), n) < {PARTNERS}"), (f"n > {PARTNERS}", f"pmod(xxhash64(a, b), n) >= {PARTNERS}")):
+        groups = components(links)
+        placed = met.select("entry", "id", "size").join(groups, F.col("id") == F.col("node"), "left").select("entry", "id", "size", F.coalesce("component", "id").alias("of"))
+        mixed = placed.groupBy("entry").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.count("*").alias("n")).where(f"x < y and {entries_left}").select("entry", "n")
+        apart = written(placed.join(mixed, "entry").join(brief, "id").select("entry", "id", "size", "of", "brief", "n"), "shingle-apart")
+        other = apart.select("entry", "id", "size", "of", "brief").toDF("entry", "b", "other", "of_b", "brief_b")
+        pairs = apart.withColumnRenamed("id", "a").join(other, "entry").where(f"a < b and of != of_b and {alike} and {close} and {tried}").select("a", "b").distinct()
+        pairs = written(_maybe_alike(pairs, members, percent), "shingle-pairs")
+        links = written(links.union(_verified(pairs, docs, members, words, percent)), "shingle-links")
 
     groups = components(links)
     degree = _link_counts(groups, docs, members, words, percent)
